@@ -79,5 +79,8 @@ DECODED_SCHEMA = T.StructType(
     ]
 )
 
+# Raw rows stored by the ingest stream: storage id, record identity, nine fields.
+RAW_STREAM_SCHEMA = T.StructType([T.StructField("doc_id", T.StringType(), True), *DECODED_SCHEMA.fields])
+
 # Latest statistics per link, as reported.
 LATEST_COLUMNS: tuple[str, ...] = ("link", "last_time", "vcount", "vspeed", "vmax", "vmin")
