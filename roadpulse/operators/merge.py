@@ -15,11 +15,16 @@ WITH updates AS (
     SELECT time, link, vcount, vspeed, vmax, vmin
     FROM stats_batches
     QUALIFY row_number() OVER (PARTITION BY time, link ORDER BY batch_id DESC) = 1
+),
+stored AS (
+    SELECT time, link, vcount, vspeed, vmax, vmin
+    FROM step_stats
+    QUALIFY row_number() OVER (PARTITION BY time, link ORDER BY doc_id DESC) = 1
 )
 SELECT time, link, vcount, vspeed, vmax, vmin FROM updates
 UNION ALL
 SELECT s.time, s.link, s.vcount, s.vspeed, s.vmax, s.vmin
-FROM step_stats s
+FROM stored s
 WHERE NOT EXISTS (
     SELECT 1 FROM stats_batches b
     WHERE b.time IS NOT DISTINCT FROM s.time AND b.link IS NOT DISTINCT FROM s.link
@@ -27,14 +32,17 @@ WHERE NOT EXISTS (
 """
 
 
-def newest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """For each key, the row with the greatest ``version``; rows tied on it must be identical.
+def newest_per_key(rows: DataFrame, keys: Sequence[str], version: str, tiebreak: str | None = None) -> DataFrame:
+    """For each key, the row with the greatest ``version`` (then the greatest ``tiebreak``).
+
+    Rows tied on both must be identical, as the rows of one retried batch are.
 
     ``row_number() == 1`` over ``partitionBy(keys)``: one shuffle on the key, with a
     ``WindowGroupLimit`` on the map side that forwards one row per key and task. Null key parts
     group together and NaN equals NaN, so such keys match themselves.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(version).desc())
+    order = [F.col(version).desc()] + ([F.col(tiebreak).desc_nulls_last()] if tiebreak else [])
+    w = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumn("_newest", F.row_number().over(w)).where(F.col("_newest") == 1).drop("_newest")
 
 
@@ -44,12 +52,20 @@ def merge_updates(
     keys: Sequence[str],
     columns: Sequence[str],
     version: str = "batch_id",
+    stored_order: str | None = None,
 ) -> DataFrame:
     """Replace stored rows by the newest update of their key; insert keys that are new.
 
     Updates carry running totals, so a row is replaced whole and values are never added. Keys
-    only in ``stored`` keep their row. Applying the same batch twice changes nothing.
+    only in ``stored`` keep their row; should the store hold a key twice, the row with the
+    greatest ``stored_order`` (such as the storage id) is kept. Applying the same batch twice
+    changes nothing.
     """
-    base = stored.select(*columns).withColumn(version, F.lit(BASE_VERSION).cast("bigint"))
-    newer = updates.select(*columns, F.col(version).cast("bigint").alias(version))
-    return newest_per_key(base.unionByName(newer), keys, version).select(*columns)
+    tie = "_stored_order"
+    base = stored.select(
+        *columns,
+        F.lit(BASE_VERSION).cast("bigint").alias(version),
+        (F.col(stored_order) if stored_order else F.lit(None)).cast("string").alias(tie),
+    )
+    newer = updates.select(*columns, F.col(version).cast("bigint").alias(version), F.lit(None).cast("string").alias(tie))
+    return newest_per_key(base.unionByName(newer), keys, version, tie).select(*columns)

@@ -218,7 +218,8 @@ def upsert_stats_batches(
 
     Re-applying a batch gives the same table: its rows are identical under the same batch id.
     """
-    merged = merge_updates(stored, updates, STEP_KEYS, STEP_STATS_COLUMNS, version="batch_id")
+    order = "doc_id" if "doc_id" in stored.columns else None
+    merged = merge_updates(stored, updates, STEP_KEYS, STEP_STATS_COLUMNS, version="batch_id", stored_order=order)
     merged.write.mode("overwrite").parquet(location)
     return spark.read.schema(STEP_STATS_SCHEMA).parquet(location)
 

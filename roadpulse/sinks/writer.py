@@ -29,7 +29,8 @@ def batch_writer(
     The outcome of each batch is recorded under ``status_location``. A failed write is
     re-raised by default, which stops the query before its offsets are committed, so the batch
     is retried on restart; ``on_error="continue"`` records the error and moves on.
-    ``fail_if`` injects a write failure for a batch number (used to test recovery).
+    The batch is then drained so a stateful query still commits its state; its rows are lost,
+    as the policy says. ``fail_if`` injects a write failure for a batch number (to test recovery).
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}")
@@ -46,6 +47,9 @@ def batch_writer(
                 record_status(spark, status_location, collection, batch_id, False, f"{type(err).__name__}: {err}")
             if on_error == "raise":
                 raise
+            # A stateful query commits its state only once every partition of the batch has
+            # been processed, so drain the batch without storing it and move on.
+            batch.write.format("noop").mode("overwrite").save()
             return
         if status_location:
             record_status(spark, status_location, collection, batch_id, True)
