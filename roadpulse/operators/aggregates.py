@@ -48,6 +48,9 @@ WHERE t IS NOT NULL
 GROUP BY t
 """
 
+# DuckDB SQL of the per-step moving counts a replay logs, in time order.
+MOVING_COUNT_LOG_SQL = MOVING_COUNT_PER_STEP_SQL + "ORDER BY t\n"
+
 # DuckDB SQL of per-link statistics of the moving rows at t = 7200 of a ``positions`` view.
 LINK_SPEED_SNAPSHOT_SQL = """
 SELECT link, count(*) AS vcount, avg(v) AS vspeed, max(v) AS vmax, min(v) AS vmin
