@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse import operators as ops
+from roadpulse.operators import congestion, quality
 from roadpulse.functions.buckets import DEFAULT_WIDTH_S
 from roadpulse.functions.codec import encode_position
 from roadpulse.operators.merge import merge_updates
@@ -128,9 +129,25 @@ def moving_count_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.moving_count_per_step(_positions(spark, data_dir)).orderBy("t")
 
 
+def link_speed_profile_job(spark: SparkSession, data_dir: str, period_s: float = 3600.0) -> DataFrame:
+    return congestion.link_speed_profile(_positions(spark, data_dir), period_s)
+
+
+def congested_steps_job(spark: SparkSession, data_dir: str, fraction: float = 0.5) -> DataFrame:
+    return congestion.congested_steps(_positions(spark, data_dir), fraction)
+
+
 # Message jobs.
 
 
+def repeated_payload_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_payload_report(_messages(spark, data_dir))
+
+
+def late_message_report_job(spark: SparkSession, data_dir: str, tolerance_s: float = 60.0) -> DataFrame:
+    return quality.late_message_report(_messages(spark, data_dir), tolerance_s)
+
+
 def message_decode_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_messages(_messages(spark, data_dir))
 
