@@ -17,7 +17,7 @@ new base when the batch count grows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +34,15 @@ def batch_location(location: str, batch_id: int) -> str:
     return f"{location.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}"
 
 
-def write_batch(rows: DataFrame, location: str, batch_id: int, fmt: str = "parquet") -> None:
+def write_batch(
+    rows: DataFrame,
+    location: str,
+    batch_id: int,
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> None:
     """Write one batch into its own folder, replacing any earlier attempt of the same batch."""
-    rows.write.mode("overwrite").format(fmt).save(batch_location(location, batch_id))
+    rows.write.mode("overwrite").format(fmt).options(**dict(options or {})).save(batch_location(location, batch_id))
 
 
 def write_batches(rows: DataFrame, location: str, batch_col: str = BATCH_COLUMN) -> None:

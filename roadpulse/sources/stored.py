@@ -6,6 +6,8 @@ so counts over it give 0 rather than an error.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -20,9 +22,13 @@ def stored_table_scan(
     location: str,
     schema: T.StructType | None = None,
     fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read a stored collection; with ``schema``, missing columns read as null."""
-    reader = spark.read.format(fmt)
+    """Read a stored collection; with ``schema``, missing columns read as null.
+
+    ``fmt`` and ``options`` select another connector (for instance a document database).
+    """
+    reader = spark.read.format(fmt).options(**dict(options or {}))
     if schema is not None:
         reader = reader.schema(schema)
     try:

@@ -37,6 +37,7 @@ from roadpulse.streaming.outputs import (
     start_window_stats,
 )
 
+
 @dataclass(frozen=True)
 class JobLayout:
     """Folders of one consumer job."""

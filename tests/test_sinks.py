@@ -1,7 +1,5 @@
 """Exactly-once append and keyed-upsert tables, the merge, and the status log."""
 
-import math
-
 from pyspark.sql import functions as F
 
 from roadpulse import operators as ops
@@ -89,4 +87,3 @@ def test_append_raw_batch_is_idempotent(spark, work, data_root):
     assert n == again.count() == stored.count() + records.count()
     assert again.select("doc_id").distinct().count() == n
     assert rows_of(read_status(spark, f"{work}/s")) == [("raw_data", 0, True, None)]
-    assert not math.isnan(n)
