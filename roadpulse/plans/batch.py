@@ -237,7 +237,7 @@ def upsert_stats_batches(
     """
     order = "doc_id" if "doc_id" in stored.columns else None
     merged = merge_updates(stored, updates, STEP_KEYS, STEP_STATS_COLUMNS, version="batch_id", stored_order=order)
-    merged.write.mode("overwrite").parquet(location)
+    merged.write.mode("errorifexists").parquet(location)
     return spark.read.schema(STEP_STATS_SCHEMA).parquet(location)
 
 

@@ -10,7 +10,7 @@ from roadpulse.sinks.tables import (
     read_upserted,
     with_storage_id,
     write_batch,
-    write_batches,
+    read_last_batch,
 )
 from roadpulse.sinks.writer import batch_writer
 
@@ -27,5 +27,5 @@ __all__ = [
     "record_status",
     "with_storage_id",
     "write_batch",
-    "write_batches",
+    "read_last_batch",
 ]

@@ -1,7 +1,8 @@
 """Per-batch write status of stored stream outputs.
 
-Each (collection, batch) gets one small record in ``<location>/collection=<c>/batch_id=<n>/``,
-overwritten on retry, so the log shows the last outcome of every batch.
+Each outcome of a (collection, batch) is one small record in
+``<location>/collection=<c>/batch_id=<n>/attempt=<a>/``; reads keep the newest attempt, so the
+log shows the last outcome of every batch and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from roadpulse.sinks.tables import new_attempt, newest_attempts
 from roadpulse.sources.stored import stored_table_scan
 
 STATUS_SCHEMA = T.StructType(
@@ -28,10 +30,12 @@ def record_status(
 ) -> None:
     """Store the outcome of one batch of one collection, replacing an earlier outcome."""
     text = None if ok else (error or "unknown error")[:MAX_ERROR_CHARS]
-    path = f"{location.rstrip('/')}/collection={collection}/batch_id={int(batch_id)}"
-    spark.createDataFrame([(bool(ok), text)], _RECORD_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+    path = f"{location.rstrip('/')}/collection={collection}/batch_id={int(batch_id)}/attempt={new_attempt()}"
+    spark.createDataFrame([(bool(ok), text)], _RECORD_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(path)
 
 
 def read_status(spark: SparkSession, location: str) -> DataFrame:
     """One row per (collection, batch_id): ok, and the error text when not ok."""
-    return stored_table_scan(spark, location, STATUS_SCHEMA).select(*STATUS_SCHEMA.names)
+    stored = T.StructType([*STATUS_SCHEMA.fields, T.StructField("attempt", T.StringType(), True)])
+    rows = stored_table_scan(spark, location, stored)
+    return newest_attempts(rows, ("collection", "batch_id")).select(*STATUS_SCHEMA.names)

@@ -1,22 +1,26 @@
 """Exactly-once table sinks on plain Parquet: append and keyed upsert.
 
 Layout: a stored collection is an optional read-only *base* (rows stored before) plus a folder
-of batches, ``<location>/batch_id=<n>/``. Writing batch ``n`` overwrites only its own folder, so
-a batch retried after a failure replaces its earlier attempt instead of adding to it, and a
-micro-batch replayed from a streaming checkpoint is written exactly once.
+of batches, ``<location>/batch_id=<n>/attempt=<a>/``. Every write of batch ``n`` goes to a new
+attempt folder whose name sorts in write order; nothing is ever deleted. Reads see only the
+newest attempt of each batch, so a batch retried after a failure, or a micro-batch replayed
+from a streaming checkpoint, replaces its earlier attempt instead of adding to it.
 
-* An **append** collection reads as base plus every batch.
+* An **append** collection reads as base plus the newest attempt of every batch.
 * An **upsert** collection reads, for each key, the row of the greatest batch (the base ranks
   below every batch). Update-mode streams emit running totals, so the newest row replaces the
   stored one; values are never added together. Null and NaN key parts match themselves.
 
-Reads resolve keys with ``row_number`` over ``partitionBy(keys)``: one shuffle on the key,
-with a ``WindowGroupLimit`` pre-filter on the map side. ``compact`` folds the batches into a
-new base when the batch count grows.
+Finding the newest attempts is a small aggregate over the partition columns and a semi-join,
+never a window over a whole batch. Keyed reads resolve keys with ``row_number`` over
+``partitionBy(keys)``: one shuffle on the key, with a ``WindowGroupLimit`` pre-filter on the
+map side. ``compact`` folds base and batches into a new table when the batch count grows.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +31,17 @@ from roadpulse.operators.merge import newest_per_key
 from roadpulse.sources.stored import stored_table_scan
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
 BASE_BATCH = -1
 
 
-def batch_location(location: str, batch_id: int) -> str:
-    return f"{location.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}"
+def new_attempt() -> str:
+    """A fresh attempt name; names sort in the order they were made."""
+    return f"a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+
+
+def batch_location(location: str, batch_id: int, attempt: str) -> str:
+    return f"{location.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}/{ATTEMPT_COLUMN}={attempt}"
 
 
 def write_batch(
@@ -40,32 +50,41 @@ def write_batch(
     batch_id: int,
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
-) -> None:
-    """Write one batch into its own folder, replacing any earlier attempt of the same batch."""
-    rows.write.mode("overwrite").format(fmt).options(**dict(options or {})).save(batch_location(location, batch_id))
-
-
-def write_batches(rows: DataFrame, location: str, batch_col: str = BATCH_COLUMN) -> None:
-    """Write rows that carry their own batch number; each batch replaces its own folder only."""
-    if batch_col != BATCH_COLUMN:
-        rows = rows.withColumnRenamed(batch_col, BATCH_COLUMN)
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
-        .parquet(location)
+) -> str:
+    """Write one attempt of batch ``batch_id``; it supersedes any earlier attempt on read."""
+    attempt = new_attempt()
+    target = batch_location(location, batch_id, attempt)
+    rows.write.mode("errorifexists").format(fmt).options(**dict(options or {})).save(target)
+    return attempt
+
+
+def storage_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType(
+        [
+            *schema.fields,
+            T.StructField(BATCH_COLUMN, T.LongType(), True),
+            T.StructField(ATTEMPT_COLUMN, T.StringType(), True),
+        ]
     )
 
 
-def with_batch_column(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType(), True)])
+def newest_attempts(rows: DataFrame, group: Sequence[str] = (BATCH_COLUMN,)) -> DataFrame:
+    """Keep the rows of the newest attempt of each batch (or of each ``group``)."""
+    latest = rows.groupBy(*group).agg(F.max(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    return rows.join(latest, [*group, ATTEMPT_COLUMN], "left_semi")
 
 
 def read_batches(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
-    """Every written row with its ``batch_id``; empty when nothing has been written."""
-    return stored_table_scan(spark, location, with_batch_column(schema)).select(
-        *schema.names, BATCH_COLUMN
-    )
+    """Every stored row of the newest attempt of each batch, with its ``batch_id``."""
+    rows = stored_table_scan(spark, location, storage_schema(schema))
+    return newest_attempts(rows).select(*schema.names, BATCH_COLUMN)
+
+
+def read_last_batch(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+    """The rows of the greatest batch only (for outputs that rewrite their whole result)."""
+    rows = read_batches(spark, location, schema)
+    last = rows.agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+    return rows.join(last, BATCH_COLUMN, "left_semi").select(*schema.names)
 
 
 def _with_base(batches: DataFrame, schema: T.StructType, base: DataFrame | None) -> DataFrame:
@@ -101,13 +120,13 @@ def compact(
     target: str,
     base: DataFrame | None = None,
 ) -> DataFrame:
-    """Fold base and batches into one new base at ``target`` and return it, read back."""
+    """Fold base and batches into one new table at ``target`` (which must not exist yet)."""
     rows = (
         read_upserted(spark, location, schema, keys, base)
         if keys
         else read_appended(spark, location, schema, base)
     )
-    rows.write.mode("overwrite").parquet(target)
+    rows.write.mode("errorifexists").parquet(target)
     return spark.read.schema(schema).parquet(target)
 
 

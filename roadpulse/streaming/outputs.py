@@ -30,6 +30,7 @@ from roadpulse.functions.buckets import DEFAULT_WIDTH_S
 from roadpulse.functions.measures import speed_measures
 from roadpulse.operators.aggregates import bucket_link_stats, step_link_stats
 from roadpulse.schemas import WINDOW_MEASURES
+from roadpulse.sinks.tables import write_batch
 from roadpulse.sinks.writer import batch_writer
 from roadpulse.sources.messages import decode_messages
 
@@ -111,13 +112,14 @@ def console_view(
     snapshot: str | None = None, rows: int = 20, truncate: bool = False
 ) -> Callable[[DataFrame, int], None]:
     """Show up to ``rows`` rows of each complete result, untruncated, in no set order; with
-    ``snapshot``, also keep the whole last result there (overwritten on every trigger)."""
+    ``snapshot``, also store every complete result there as one batch (read the last one with
+    ``roadpulse.sinks.read_last_batch``)."""
 
     def show(batch: DataFrame, batch_id: int) -> None:
         print(f"-------- stats, batch {batch_id} --------")
         batch.show(rows, truncate=truncate)
         if snapshot:
-            batch.write.mode("overwrite").parquet(snapshot)
+            write_batch(batch, snapshot, batch_id)
 
     return show
 

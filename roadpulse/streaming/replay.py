@@ -56,7 +56,7 @@ class StagedLog:
 def stage_log(
     spark: SparkSession, positions: DataFrame, location: str, target_rows: int = TARGET_BLOCK_ROWS
 ) -> StagedLog:
-    """Number the steps and write the log in step blocks under ``location``."""
+    """Number the steps and write the log in step blocks under ``location`` (a new folder)."""
     per_step = positions.where(F.col("t").isNotNull()).groupBy("t").agg(F.count(F.lit(1)).alias("rows"))
     steps = with_sequence(per_step, [F.col("t").asc()], "step")
     totals = steps.agg(F.count(F.lit(1)).alias("n"), F.sum("rows").alias("rows")).first()
@@ -69,7 +69,7 @@ def stage_log(
     (
         staged.repartitionByRange("block", "step", "name")
         .sortWithinPartitions("step")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("block")
         .parquet(location)
     )

@@ -87,3 +87,12 @@ def test_append_raw_batch_is_idempotent(spark, work, data_root):
     assert n == again.count() == stored.count() + records.count()
     assert again.select("doc_id").distinct().count() == n
     assert rows_of(read_status(spark, f"{work}/s")) == [("raw_data", 0, True, None)]
+
+
+def test_newest_attempt_supersedes_a_larger_stale_one(spark, work):
+    stale = spark.createDataFrame([(float(i), "A", 1, 1.0, 1.0, 1.0) for i in range(3)], STATS_DDL)
+    retry = spark.createDataFrame([(9.0, "B", 1, 2.0, 2.0, 2.0)], STATS_DDL)
+    write_batch(stale, work, 0)
+    write_batch(retry, work, 0)
+    assert rows_of(read_appended(spark, work, STEP_STATS_SCHEMA)) == [(9.0, "B", 1, 2.0, 2.0, 2.0)]
+    assert rows_of(read_upserted(spark, work, STEP_STATS_SCHEMA, STEP_KEYS)) == [(9.0, "B", 1, 2.0, 2.0, 2.0)]

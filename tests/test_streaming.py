@@ -19,8 +19,8 @@ from roadpulse.schemas import (
     WINDOW_KEYS,
     WINDOW_STATS_SCHEMA,
 )
-from roadpulse.sinks import read_appended, read_status, read_upserted
-from roadpulse.sources import decode_messages, message_stream, stored_table_scan
+from roadpulse.sinks import read_appended, read_last_batch, read_status, read_upserted
+from roadpulse.sources import decode_messages, message_stream
 from roadpulse.streaming import (
     CATCH_UP,
     JobLayout,
@@ -55,7 +55,7 @@ def land(spark, landing, arrivals, link="A", start_offset=0):
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )
-        records.coalesce(1).write.mode("overwrite").parquet(f"{landing}/arrival={start_offset + i:04d}")
+        records.coalesce(1).write.mode("errorifexists").parquet(f"{landing}/arrival={start_offset + i:04d}")
         time.sleep(0.02)
     return offset
 
@@ -138,7 +138,7 @@ def test_watermark_drops_the_late_record(spark, work):
 def test_complete_mode_console_keeps_whole_last_result(spark, work):
     land(spark, f"{work}/in", ARRIVALS)
     start_stats_console(stream(spark, f"{work}/in"), f"{work}/c", f"{work}/snap", trigger=CATCH_UP).awaitTermination()
-    got = rows_of(stored_table_scan(spark, f"{work}/snap", STEP_STATS_SCHEMA))
+    got = rows_of(read_last_batch(spark, f"{work}/snap", STEP_STATS_SCHEMA))
     expected = rows_of(ops.step_link_stats(decode_messages(batch_records(spark, f"{work}/in"))))
     assert same_rows(got, expected)
 
