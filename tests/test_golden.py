@@ -10,6 +10,7 @@ from roadpulse import operators as ops
 from roadpulse.schemas import POSITION_SCHEMA
 from tests.helpers import rows_of, same_rows
 
+# Made-up trajectory rows for the test.
 GOLDEN = [
     ("0", 5, "E1", "W1", 0.0, "E1I4", 100.0, -1.0, 50.0),
     ("1", 5, "E1", "W1", 0.0, "E1I4", 0.0, 100.0, 30.0),

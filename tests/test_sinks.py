@@ -9,6 +9,7 @@ from roadpulse.sinks import read_appended, read_status, read_upserted, record_st
 from roadpulse.sources import stored_table_scan
 from tests.helpers import rows_of, same_rows
 
+# Rows in these tests are made up for the test.
 STATS_DDL = "time double, link string, vcount bigint, vspeed double, vmax double, vmin double"
 
 

@@ -34,7 +34,8 @@ from roadpulse.streaming import (
 )
 from tests.helpers import rows_of, same_rows
 
-# Five arrivals on one link; the last carries a record minutes older than the others.
+# Made-up arrivals for the test: five on one link, the last carrying a record minutes older
+# than the others.
 ARRIVALS = [[(0.0, 10.0), (5.0, 20.0)], [(300.0, 30.0)], [(600.0, 30.0)], [(900.0, 5.0)], [(0.0, 40.0)]]
 
 
