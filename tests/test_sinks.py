@@ -97,3 +97,15 @@ def test_newest_attempt_supersedes_a_larger_stale_one(spark, work):
     write_batch(retry, work, 0)
     assert rows_of(read_appended(spark, work, STEP_STATS_SCHEMA)) == [(9.0, "B", 1, 2.0, 2.0, 2.0)]
     assert rows_of(read_upserted(spark, work, STEP_STATS_SCHEMA, STEP_KEYS)) == [(9.0, "B", 1, 2.0, 2.0, 2.0)]
+
+
+def test_compact_keeps_what_reads_return(spark, work):
+    from roadpulse.sinks import compact
+
+    write_batch(spark.createDataFrame([(0.0, "A", 1, 1.0, 1.0, 1.0)], STATS_DDL), f"{work}/t", 0)
+    write_batch(spark.createDataFrame([(0.0, "A", 2, 3.0, 5.0, 1.0), (5.0, "A", 1, 2.0, 2.0, 2.0)], STATS_DDL), f"{work}/t", 1)
+    before = rows_of(read_upserted(spark, f"{work}/t", STEP_STATS_SCHEMA, STEP_KEYS))
+    after = rows_of(compact(spark, f"{work}/t", STEP_STATS_SCHEMA, STEP_KEYS, f"{work}/base"))
+    assert same_rows(before, after) and len(after) == 2
+    appended = rows_of(compact(spark, f"{work}/t", STEP_STATS_SCHEMA, None, f"{work}/all"))
+    assert len(appended) == 3
