@@ -1,5 +1,5 @@
 """Statistics rebuilt from every landed record, against a brute-force Python aggregation of
-the reference decoder's output (no speed filter; null and NaN groups kept; NaN ranks above
+the brute-force decoder's output (no speed filter; null and NaN groups kept; NaN ranks above
 every number)."""
 
 import math
@@ -10,13 +10,13 @@ import pytest
 from roadpulse.plans import batch
 from roadpulse.sources import read_messages
 from tests.helpers import norm, rows_of, same_rows
-from tests.test_codec import reference_decode
+from tests.test_codec import brute_force_decode
 
 
 def brute_force(records, bucket: bool):
     groups = defaultdict(list)
     for r in records:
-        fields = reference_decode(r["value"])
+        fields = brute_force_decode(r["value"])
         t, link, v = fields[4], fields[5], fields[8]
         if bucket and t is not None:
             t = None if math.isnan(t) else float(math.trunc(t / 30.0) * 30)

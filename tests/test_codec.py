@@ -22,7 +22,7 @@ _SPECIAL = {"NaN": math.nan, "+INF": math.inf, "+Infinity": math.inf, "Infinity"
             "-INF": -math.inf, "-Infinity": -math.inf}
 
 
-def reference_decode(payload: bytes | None) -> tuple:
+def brute_force_decode(payload: bytes | None) -> tuple:
     """Nine fields from one payload, following the decode rules one by one."""
     nothing = (None,) * len(POSITION_FIELDS)
     if payload is None:
@@ -68,13 +68,13 @@ def odd_messages(spark, data_root):
     return read_messages(spark, f"{data_root}/odd/position_messages.parquet")
 
 
-def test_decode_matches_reference_on_every_record(odd_messages):
+def test_decode_matches_brute_force_on_every_record(odd_messages):
     got = {(r["partition"], r["offset"]): tuple(norm(v) for v in r[2:]) for r in decode_messages(odd_messages).collect()}
     raw = odd_messages.select("partition", "offset", "value").collect()
     assert len(got) == len(raw)
     mismatches = []
     for r in raw:
-        expected = tuple(norm(v) for v in reference_decode(r["value"]))
+        expected = tuple(norm(v) for v in brute_force_decode(r["value"]))
         if got[(r["partition"], r["offset"])] != expected:
             mismatches.append((r["partition"], r["offset"], r["value"][:120] if r["value"] else None))
     assert mismatches == []
@@ -98,7 +98,7 @@ def test_decode_edge_payloads(spark):
     ]
     df = spark.createDataFrame([(p,) for p in payloads], "p string")
     got = [tuple(norm(v) for v in r) for r in df.select(decode_position(F.col("p")).alias("d")).select("d.*").collect()]
-    want = [tuple(norm(v) for v in reference_decode(None if p is None else p.encode())) for p in payloads]
+    want = [tuple(norm(v) for v in brute_force_decode(None if p is None else p.encode())) for p in payloads]
     assert got == want
     assert got[2][0] == "7" and got[2][1] is None
     assert got[5][5] == " aé "
@@ -110,7 +110,7 @@ def test_bad_message_report_lists_exactly_the_empty_decodes(odd_messages):
     expected = {
         (r["partition"], r["offset"])
         for r in odd_messages.select("partition", "offset", "value").collect()
-        if all(v is None for v in reference_decode(r["value"]))
+        if all(v is None for v in brute_force_decode(r["value"]))
     }
     assert listed == expected
     payloads = {r["payload"] for r in report.collect()}
