@@ -55,6 +55,17 @@ FROM runs
 GROUP BY name, run, link
 """
 
+# DuckDB SQL of per-link travel-time summaries over the traversals above.
+LINK_TRAVEL_TIME_STATS_SQL = f"""
+WITH traversals AS ({LINK_TRAVEL_TIMES_SQL})
+SELECT link, count(*) AS traversals, count(time_on_link_s) AS completed,
+       avg(time_on_link_s) AS mean_time_on_link_s, min(time_on_link_s) AS min_time_on_link_s,
+       max(time_on_link_s) AS max_time_on_link_s, avg(steps) AS mean_steps,
+       avg(mean_speed) AS mean_traversal_speed
+FROM traversals
+GROUP BY link
+"""
+
 
 def _rows(positions: DataFrame, chunk_s: float) -> DataFrame:
     return positions.where(F.col("t").isNotNull() & ~F.isnan("t")).select(
@@ -184,3 +195,22 @@ def link_travel_times(positions: DataFrame, chunk_s: float = DEFAULT_CHUNK_S) ->
         F.when(F.col("v_count") > 0, F.col("v_sum") / F.col("v_count")).alias("mean_speed"),
         (F.col("exit_t") - F.col("entry_t")).alias("time_on_link_s"),
     )
+
+
+def link_travel_time_stats(traversals: DataFrame) -> DataFrame:
+    """Per link: traversals, how many ended with the platoon seen elsewhere, and the mean,
+    smallest and largest time on the link over those, the mean rows per traversal and the
+    unweighted mean of traversal mean speeds.
+
+    One aggregation by link over the traversal table, pre-aggregated before its shuffle, so a
+    link crossed by a large share of platoons never lands whole in one task.
+    """
+    return traversals.groupBy("link").agg(
+        F.count(F.lit(1)).alias("traversals"),
+        F.count("time_on_link_s").alias("completed"),
+        F.avg("time_on_link_s").alias("mean_time_on_link_s"),
+        F.min("time_on_link_s").alias("min_time_on_link_s"),
+        F.max("time_on_link_s").alias("max_time_on_link_s"),
+        F.avg("steps").alias("mean_steps"),
+        F.avg("mean_speed").alias("mean_traversal_speed"),
+    )

@@ -142,6 +142,11 @@ def link_travel_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return travel.link_travel_times(_positions(spark, data_dir))
 
 
+def link_travel_time_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per link, how long platoons take to cross it, from all of their traversals."""
+    return travel.link_travel_time_stats(travel.link_travel_times(_positions(spark, data_dir)))
+
+
 # Message jobs.
 
 
