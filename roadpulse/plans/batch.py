@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse import operators as ops
-from roadpulse.operators import congestion, quality, travel
+from roadpulse.operators import congestion, quality, travel, trips
 from roadpulse.functions.buckets import DEFAULT_WIDTH_S
 from roadpulse.functions.codec import encode_position
 from roadpulse.operators.merge import merge_updates
@@ -137,6 +137,16 @@ def congested_steps_job(spark: SparkSession, data_dir: str, fraction: float = 0.
     return congestion.congested_steps(_positions(spark, data_dir), fraction)
 
 
+def trip_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per platoon: origin, destination, size, departure, arrival, wait and trip time."""
+    return trips.trip_summary(_positions(spark, data_dir))
+
+
+def od_trip_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin-destination pair: platoons, arrivals, vehicles and trip-time summary."""
+    return trips.od_trip_stats(trips.trip_summary(_positions(spark, data_dir)))
+
+
 def link_travel_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every traversal of a link by a platoon, with entry and exit time and time on the link."""
     return travel.link_travel_times(_positions(spark, data_dir))
