@@ -1,4 +1,4 @@
-"""Congestion analytics over the moving rows of a trajectory log."""
+"""Congestion analytics over a trajectory log: speed profiles, slow steps and link volumes."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.operators.aggregates import link_stats
+from roadpulse.operators.trips import ARRIVED_LABEL, QUEUED_LABEL
 
 DEFAULT_PERIOD_S = 3600.0
 DEFAULT_FRACTION = 0.5
@@ -38,6 +39,20 @@ FROM steps s JOIN links l ON s.link IS NOT DISTINCT FROM l.link
 WHERE s.vspeed < 0.5 * l.link_mean_speed
 """
 
+# DuckDB SQL of distinct platoons and vehicles on each road link per hour, from ``positions``.
+LINK_VOLUME_SQL = """
+WITH seen AS (
+    SELECT link, floor(t / 3600.0) * 3600.0 AS period_start, name, max(dn) AS dn
+    FROM positions
+    WHERE t IS NOT NULL AND CAST(t AS VARCHAR) NOT LIKE '%nan'
+      AND link IS NOT NULL AND link NOT IN ('queued_at_origin', 'arrived')
+    GROUP BY link, floor(t / 3600.0) * 3600.0, name
+)
+SELECT link, period_start, count(*) AS platoons, sum(dn) AS vehicles
+FROM seen
+GROUP BY link, period_start
+"""
+
 
 def link_speed_profile(positions: DataFrame, period_s: float = DEFAULT_PERIOD_S) -> DataFrame:
     """Per link and period of simulated time: steps with traffic, rows, and the mean, smallest
@@ -70,3 +85,27 @@ def congested_steps(positions: DataFrame, fraction: float = DEFAULT_FRACTION) ->
         "link_mean_speed",
         (F.col("vspeed") / F.col("link_mean_speed")).alias("speed_ratio"),
     )
+
+
+def link_volume(positions: DataFrame, period_s: float = DEFAULT_PERIOD_S) -> DataFrame:
+    """Per road link and period of simulated time: distinct platoons seen on the link, stopped
+    ones included, and vehicles (sum of their sizes).
+
+    The first aggregation is keyed by (link, period, platoon), so a busy link spreads over many
+    tasks and copies of a row fold map-side; the second has one input row per platoon and link.
+    """
+    period = (F.floor(F.col("t") / F.lit(float(period_s))) * F.lit(float(period_s))).cast("double")
+    road = (
+        F.col("t").isNotNull()
+        & ~F.isnan("t")
+        & F.col("link").isNotNull()
+        & ~F.col("link").isin(QUEUED_LABEL, ARRIVED_LABEL)
+    )
+    seen = (
+        positions.where(road)
+        .groupBy("link", period.alias("period_start"), "name")
+        .agg(F.max("dn").alias("dn"))
+    )
+    return seen.groupBy("link", "period_start").agg(
+        F.count(F.lit(1)).alias("platoons"), F.sum("dn").alias("vehicles")
+    )

@@ -147,6 +147,11 @@ def od_trip_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.od_trip_stats(trips.trip_summary(_positions(spark, data_dir)))
 
 
+def link_volume_job(spark: SparkSession, data_dir: str, period_s: float = 3600.0) -> DataFrame:
+    """Per road link and hour: distinct platoons seen and vehicles."""
+    return congestion.link_volume(_positions(spark, data_dir), period_s)
+
+
 def link_travel_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every traversal of a link by a platoon, with entry and exit time and time on the link."""
     return travel.link_travel_times(_positions(spark, data_dir))
