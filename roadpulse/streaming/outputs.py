@@ -15,14 +15,16 @@ of ``roadpulse.sinks``:
 
 Without a watermark a record of any age revises its group and state is never evicted, as the
 keys contain the step. Set ``spark.sql.shuffle.partitions`` before a query first starts: the
-checkpoint fixes the state partitioning. For large state, use the RocksDB state store provider.
+checkpoint fixes the state partitioning. The stateful outputs use the RocksDB state store,
+which keeps state on local disk rather than in executor memory, unless the session names
+another provider (``prefer_disk_state``); a restarted query keeps the provider of its checkpoint.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,10 +44,20 @@ WINDOW_TRIGGER: Trigger = {"processingTime": "10 seconds"}
 CONSOLE_TRIGGER: Trigger = {"processingTime": "5 seconds"}
 CATCH_UP: Trigger = {"availableNow": True}
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Largest |t| turned into an event time (about year 5138); beyond it the time is left null.
 _MAX_EVENT_SECONDS = 1e11
 
 
+def prefer_disk_state(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless the session already names a provider: per-step and
+    per-bucket state is never evicted, so it outgrows executor memory on a long stream."""
+    if spark.conf.get(STATE_PROVIDER_KEY, None) is None:
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def _start(
     frame: DataFrame,
     mode: str,
@@ -53,7 +65,10 @@ def _start(
     checkpoint: str,
     trigger: Trigger,
     name: str | None,
+    stateful: bool = False,
 ) -> StreamingQuery:
+    if stateful:
+        prefer_disk_state(frame.sparkSession)
     writer = frame.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -88,7 +103,7 @@ def start_link_stats(
     """Keep per-step statistics of all records current in ``table`` by keyed upsert."""
     stats = step_link_stats(decode_messages(records, ("t", "link", "v"), keep_identity=False))
     sink = batch_writer(table, "stats", status, on_error=on_error, fail_if=fail_if)
-    return _start(stats, "update", sink, checkpoint, trigger, name)
+    return _start(stats, "update", sink, checkpoint, trigger, name, stateful=True)
 
 
 def start_window_stats(
@@ -105,7 +120,7 @@ def start_window_stats(
     """Keep per-bucket statistics of all records current in ``table`` by keyed upsert."""
     stats = bucket_link_stats(decode_messages(records, ("t", "link", "v"), keep_identity=False), width)
     sink = batch_writer(table, "windowed_stats", status, on_error=on_error, fail_if=fail_if)
-    return _start(stats, "update", sink, checkpoint, trigger, name)
+    return _start(stats, "update", sink, checkpoint, trigger, name, stateful=True)
 
 
 def console_view(
@@ -135,7 +150,7 @@ def start_stats_console(
 ) -> StreamingQuery:
     """Emit the whole per-step table on every trigger (complete mode) to a console view."""
     stats = step_link_stats(decode_messages(records, ("t", "link", "v"), keep_identity=False))
-    return _start(stats, "complete", console_view(snapshot, rows, truncate), checkpoint, trigger, name)
+    return _start(stats, "complete", console_view(snapshot, rows, truncate), checkpoint, trigger, name, stateful=True)
 
 
 def event_time(t: str = "t"):
@@ -183,4 +198,4 @@ def start_window_stats_watermarked(
     it closes. The stored table is keyed like the unbounded one, so update mode also works."""
     stats = watermarked_window_stats(decode_messages(records, ("t", "link", "v"), keep_identity=False), width, delay)
     sink = batch_writer(table, "windowed_stats", status)
-    return _start(stats, output_mode, sink, checkpoint, trigger, name)
+    return _start(stats, output_mode, sink, checkpoint, trigger, name, stateful=True)

@@ -155,3 +155,22 @@ def test_fan_out_job_runs_all_outputs(spark, work):
     per = {r[0]: r[1] for r in status.groupBy("collection").agg(F.max("batch_id")).collect()}
     counts = {r[0]: r[1] for r in status.groupBy("collection").count().collect()}
     assert all(counts[c] == per[c] + 1 for c in outputs)
+
+
+def test_stateful_outputs_prefer_disk_state_unless_a_provider_is_named(spark):
+    from roadpulse.streaming.outputs import ROCKSDB_PROVIDER, STATE_PROVIDER_KEY, prefer_disk_state
+
+    before = spark.conf.get(STATE_PROVIDER_KEY, None)
+    try:
+        spark.conf.unset(STATE_PROVIDER_KEY)
+        prefer_disk_state(spark)
+        assert spark.conf.get(STATE_PROVIDER_KEY) == ROCKSDB_PROVIDER
+        named = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+        spark.conf.set(STATE_PROVIDER_KEY, named)
+        prefer_disk_state(spark)
+        assert spark.conf.get(STATE_PROVIDER_KEY) == named
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_PROVIDER_KEY)
+        else:
+            spark.conf.set(STATE_PROVIDER_KEY, before)
