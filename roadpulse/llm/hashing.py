@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
 
@@ -17,6 +18,9 @@ SLICE_BYTES = 1 << 20
 BLANK = np.zeros(256, dtype=bool)
 BLANK[[0x20, *range(0x09, 0x0E)]] = True
 
+#: The same and all other ASCII characters that are neither letters nor digits.
+BLANK_OR_MARK = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Bijective scrambling of 64-bit values (the SplitMix64 finaliser)."""
@@ -45,14 +49,14 @@ def slices(texts: Sequence[str | None], limit: int = SLICE_BYTES) -> Iterator[tu
         yield start, len(texts)
 
 
-def hash_words(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(texts: Sequence[str | None], separators: np.ndarray = BLANK) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of ``texts`` in order, and the text each word belongs to.
 
-    Words are maximal runs of bytes outside ``BLANK``; null texts have none.
+    Words are maximal runs of bytes that are not ``separators``; null texts have none.
     """
     encoded = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     data = np.frombuffer(b"\n".join(encoded) + b"\n", dtype=np.uint8)
-    blank = BLANK[data]
+    blank = separators[data]
     edges = np.flatnonzero(np.diff(blank, prepend=True))
     begins, ends = edges[::2], edges[1::2]
     if not len(begins):
@@ -75,3 +79,25 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     for j, factor in enumerate(multipliers(width)):
         total += hashes[j : j + n] * factor
     return mix(total)
+
+
+def holder_lists(keys: np.ndarray, holders: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row per distinct key with the sorted distinct ids that hold it: ``hash``, ``ids``.
+
+    Grouping inside each batch keeps a key that very many ids hold from sending a row for each.
+    """
+    if not len(keys):
+        return
+    order = np.lexsort((holders, keys))
+    keys, holders = keys[order], holders[order]
+    change = np.ones(len(keys), bool)
+    change[1:] = keys[1:] != keys[:-1]
+    once = change.copy()
+    once[1:] |= holders[1:] != holders[:-1]
+    keys, holders, change = keys[once], holders[once], change[once]
+    firsts = np.flatnonzero(change)
+    offsets = pa.array(np.append(firsts, len(keys)), pa.int32())
+    lists = pa.ListArray.from_arrays(offsets, pa.array(holders, pa.int64()))
+    rows = pa.RecordBatch.from_arrays([pa.array(keys[firsts].view(np.int64)), lists], ["hash", "ids"])
+    for start in range(0, len(rows), 50_000):
+        yield rows.slice(start, 50_000)

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadpulse.llm.hashing import hash_windows, hash_words, mix, slices
+from roadpulse.llm.hashing import hash_windows, hash_words, holder_lists, mix, slices
 from roadpulse.workspace import table_path
 
 SHORTEST = 7
@@ -86,21 +86,7 @@ def _level(length: int, before: int | None, window: int):
                     holders.append(ids[a:b][at[new]])
             if not found:
                 continue
-            sample, holder = np.concatenate(found), np.concatenate(holders)
-            order = np.lexsort((holder, sample))
-            sample, holder = sample[order], holder[order]
-            change = np.ones(len(sample), bool)
-            change[1:] = sample[1:] != sample[:-1]
-            once = change.copy()
-            once[1:] |= holder[1:] != holder[:-1]
-            sample, holder, change = sample[once], holder[once], change[once]
-            firsts = np.flatnonzero(change)
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.append(firsts, len(sample)), pa.int32()), pa.array(holder, pa.int64())
-            )
-            out = pa.RecordBatch.from_arrays([pa.array(sample[firsts].view(np.int64)), lists], ["hash", "ids"])
-            for start in range(0, len(out), 50_000):
-                yield out.slice(start, 50_000)
+            yield from holder_lists(np.concatenate(found), np.concatenate(holders))
 
     return run
 
