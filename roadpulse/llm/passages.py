@@ -159,17 +159,18 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
             kept = hashes.withColumn("_first", F.min(F.col("ids")[0]).over(same))
             holders = kept.select(F.explode("ids").alias("doc_id"), "hash", "_first").where("doc_id > _first")
         known = holders.groupBy("doc_id").agg(F.collect_list("hash").alias("known"))
-    return (
-        rows.join(firsts.withColumn("_is_first", F.lit(True)), "doc_id", "left")
+    # Joins on doc_id filter out nulls before they shuffle the texts. With the same filter here the
+    # texts are shuffled once for all levels and this last step.
+    nothing = F.array().cast("array<bigint>")
+    identified = (
+        rows.where("doc_id IS NOT NULL")
+        .join(firsts.withColumn("_is_first", F.lit(True)), "doc_id", "left")
         .join(known, "doc_id", "left")
-        .select(
-            "doc_id",
-            "text",
-            F.coalesce("known", F.array().cast("array<bigint>")).alias("known"),
-            (F.col("_is_first").isNull() & F.col("doc_id").isNotNull()).alias("later_copy"),
-        )
-        .mapInArrow(_strip(window), "doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
+        .select("doc_id", "text", F.coalesce("known", nothing).alias("known"), F.col("_is_first").isNull().alias("later_copy"))
     )
+    others = rows.where("doc_id IS NULL").select("*", nothing.alias("known"), F.lit(False).alias("later_copy"))
+    out = "doc_id bigint, n_words bigint, n_removed bigint, kept_text string"
+    return identified.mapInArrow(_strip(window), out).unionByName(others.mapInArrow(_strip(window), out))
 
 
 def repeated_passages_query(spark: SparkSession, data_dir: str) -> DataFrame:
