@@ -1,10 +1,12 @@
 """From shared bands to classes: pivots, exact checks and distributed union-find.
 
-Never are all pairs of a bucket formed. In each round the smallest id of every bucket is its
-pivot, and the other members are compared with it alone. Members that resemble their pivot are
-linked and done; the others, usually few, choose a new pivot among themselves, until every member
-of every bucket has met a pivot it resembles or is left alone. One item sits in many buckets with
-different pivots, so items that resemble each other are linked along several ways.
+Never are all pairs of a bucket formed. In each round the best connected ids of every bucket are its
+pivots (those with the most company over all their buckets: the original rather than one of its copies), and the other members are compared with them alone. Members that resemble a pivot are linked
+and done; the others, usually few, choose new pivots among themselves, until every member of every
+bucket has met a pivot it resembles or was a pivot itself. The first round has one pivot per bucket
+and settles nearly all members; later ones have ``MORE`` times as many each, so few rounds suffice.
+One item sits in many buckets with different pivots, so items that resemble each other are linked
+along several ways.
 
 Results of each round are written to the checkpoint folder, so lost executors cost one round.
 """
@@ -31,6 +33,9 @@ def shared_buckets(lists: DataFrame) -> DataFrame:
     )
 
 
+MORE = 6
+
+
 def _checked(features: Callable[[str], Any], similar: Callable[[Any, Any], bool]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = lru_cache(maxsize=64)(features)  # pairs of one pivot follow each other
@@ -48,18 +53,28 @@ def link(
 
     ``texts`` has ``id, text``; both tables should be stored, as every round reads them.
     """
-    pivots = texts.select(F.col("id").alias("pivot"), F.col("text").alias("pivot_text"))
-    links = None
+    pivot_texts = texts.select(F.col("id").alias("pivot"), F.col("text").alias("pivot_text"))
+    company = members.groupBy("hash").agg(F.count("*").alias("_n"))
+    ranks = members.join(company, "hash").groupBy("id").agg(F.sum("_n").alias("rank"))
+    members = members.join(ranks, "id").select("hash", "id", "rank")
+    by_rank = Window.partitionBy("hash").orderBy(F.desc("rank"), "id")
+    links, count = None, 1
     while True:
-        pivot = members.groupBy("hash").agg(F.min("id").alias("pivot"), F.max("id").alias("_high"))
-        met = members.join(pivot.where("pivot < _high").drop("_high"), "hash").where("id > pivot").checkpoint()
+        pivots = members.withColumn("_place", F.row_number().over(by_rank)).where(F.col("_place") <= count)
+        pivots = pivots.select("hash", F.col("id").alias("pivot"), F.col("rank").alias("_top"))
+        met = members.join(pivots, "hash").where("rank < _top OR rank = _top AND id > pivot").checkpoint()
         if met.isEmpty():
             return links if links is not None else met.select("id", "pivot")
-        pairs = met.select("id", "pivot").distinct().join(texts, "id").join(pivots, "pivot")
-        found = pairs.select("id", "text", "pivot", "pivot_text").mapInArrow(_checked(features, similar), "id bigint, pivot bigint")
-        found = found.distinct().checkpoint()
+        pairs = met.select("id", "pivot").distinct().join(texts, "id").join(pivot_texts, "pivot")
+        checked = pairs.select("id", "text", "pivot", "pivot_text").mapInArrow(
+            _checked(features, similar), "id bigint, pivot bigint"
+        )
+        found = checked.checkpoint()
         links = found if links is None else links.unionByName(found)
-        members = met.join(found, ["id", "pivot"], "left_anti").select("hash", "id")
+        done = met.join(found, ["id", "pivot"], "left_semi").select("hash", "id")
+        done = done.unionByName(met.select("hash", F.col("pivot").alias("id")))
+        members = met.select("hash", "id", "rank").distinct().join(done, ["hash", "id"], "left_anti")
+        count *= MORE
 
 
 def components(links: DataFrame) -> DataFrame:
