@@ -72,14 +72,20 @@ def text_figures(documents: DataFrame) -> DataFrame:
     """``documents`` plus the figures of each ``text`` and ``base_failed``; null texts count 0."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))
-    figures = _bound(
-        words(text),
-        lambda w: F.struct(
-            F.size(w).cast("bigint").alias("n_words"),
-            F.length(F.array_join(w, "")).cast("bigint").alias("word_chars"),
-            repeated_words(w).alias("n_repeat_words"),
-        ),
-    )
+
+    def of_words(w: Column) -> Column:
+        def of_repeats(repeats: Column) -> Column:
+            return F.struct(
+                F.size(w).cast("bigint").alias("n_words"),
+                F.length(F.array_join(w, "")).cast("bigint").alias("word_chars"),
+                repeats.alias("n_repeat_words"),
+                # Decided in here, so that a filter on it does not compute the figures again.
+                ((F.size(w) < 50) | (100 * repeats > 50 * F.size(w))).alias("base_failed"),
+            )
+
+        return _bound(repeated_words(w), of_repeats)
+
+    figures = _bound(words(text), of_words)
     n_dup_lines = _bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
     return documents.withColumn("_figures", figures).withColumns(
         {
@@ -88,7 +94,7 @@ def text_figures(documents: DataFrame) -> DataFrame:
             "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("bigint"),
             "n_dup_lines": n_dup_lines.cast("bigint"),
             "n_repeat_words": F.col("_figures.n_repeat_words"),
-            "base_failed": F.expr("_figures.n_words < 50 OR 100 * _figures.n_repeat_words > 50 * _figures.n_words"),
+            "base_failed": F.col("_figures.base_failed"),
         }
     ).drop("_figures")
 
