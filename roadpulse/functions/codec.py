@@ -38,9 +38,11 @@ def decode_position(text: Column, fields: Iterable[str] | None = None) -> Column
     """Parse JSON text into a position struct under the fixed schema.
 
     Field names match case-sensitively, unknown fields are ignored, the bare token NaN and the
-    string "NaN" read as NaN, and a number in a string field keeps its text.
+    string "NaN" read as NaN, and a number in a string field keeps its text. Strings in single quotes
+    and text after the object are not JSON: such a payload gives a null struct.
     """
-    return F.from_json(text, position_schema(fields))
+    whole = F.when(text.rlike(r"(?s)^\s*\{.*\}\s*$"), text)
+    return F.from_json(whole, position_schema(fields), {"allowSingleQuotes": "false"})
 
 
 def encode_position(columns: Iterable[str] = POSITION_COLUMNS) -> Column:

@@ -64,15 +64,23 @@ def trip_summary(positions: DataFrame) -> DataFrame:
     null or NaN time are left out; origin and destination are the smallest seen for the platoon.
     """
     rows = positions.where(F.col("t").isNotNull() & ~F.isnan("t"))
-    trips = rows.groupBy("name").agg(
-        F.min("orig").alias("orig"),
-        F.min("dest").alias("dest"),
+    # Texts as keys and only numbers as measures let the first step hash its rows, not sort them.
+    parts = rows.groupBy("name", "orig", "dest").agg(
         F.max("dn").alias("dn"),
         F.min("t").alias("first_t"),
         F.min(F.when(_on_road(), F.col("t"))).alias("departure_t"),
         F.max(F.when(_on_road(), F.col("t"))).alias("last_on_road_t"),
         F.min(F.when(F.col("link") == ARRIVED_LABEL, F.col("t"))).alias("arrival_t"),
     )
+    trips = parts.groupBy("name").agg(
+        F.min("orig").alias("orig"),
+        F.min("dest").alias("dest"),
+        F.max("dn").alias("dn"),
+        F.min("first_t").alias("first_t"),
+        F.min("departure_t").alias("departure_t"),
+        F.max("last_on_road_t").alias("last_on_road_t"),
+        F.min("arrival_t").alias("arrival_t"),
+    )
     return trips.select(
         "*",
         (F.col("departure_t") - F.col("first_t")).alias("wait_s"),

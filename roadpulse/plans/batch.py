@@ -32,6 +32,7 @@ from roadpulse.sinks.status import read_status, record_status
 from roadpulse.sinks.tables import (
     read_appended,
     read_upserted,
+    rebuild_batch,
     with_storage_id,
     write_batch,
 )
@@ -112,7 +113,7 @@ def positions_to_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.positions_to_json(_positions(spark, data_dir))
 
 
-def replay_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages a replay publishes, numbered in publish order.
 
     Moving rows only, as JSON; ``seq`` runs from 0, every message of a smaller step before every
@@ -181,17 +182,17 @@ def bad_message_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.bad_message_report(_messages(spark, data_dir))
 
 
-def backfill_link_stats(spark: SparkSession, records: DataFrame, location: str, batch_id: int = 0) -> DataFrame:
+def backfill_link_stats(spark: SparkSession, records: DataFrame, location: str, batch_id: int | None = None) -> DataFrame:
     """Per-step statistics of every record (no speed filter), upserted by (time, link)."""
     stats = ops.step_link_stats(decode_messages(records, ("t", "link", "v"), keep_identity=False))
-    write_batch(stats, location, batch_id)
+    write_batch(stats, location, rebuild_batch() if batch_id is None else batch_id)
     return read_upserted(spark, location, STEP_STATS_SCHEMA, STEP_KEYS)
 
 
-def backfill_window_stats(spark: SparkSession, records: DataFrame, location: str, batch_id: int = 0) -> DataFrame:
+def backfill_window_stats(spark: SparkSession, records: DataFrame, location: str, batch_id: int | None = None) -> DataFrame:
     """Per-bucket statistics of every record (no speed filter), upserted by (window_start, link)."""
     stats = ops.bucket_link_stats(decode_messages(records, ("t", "link", "v"), keep_identity=False))
-    write_batch(stats, location, batch_id)
+    write_batch(stats, location, rebuild_batch() if batch_id is None else batch_id)
     return read_upserted(spark, location, WINDOW_STATS_SCHEMA, WINDOW_KEYS)
 
 
@@ -242,9 +243,9 @@ def newest_record_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.newest_record(_raw(spark, data_dir))
 
 
-def rebuild_stats_from_raw(spark: SparkSession, raw: DataFrame, location: str, batch_id: int = 0) -> DataFrame:
+def rebuild_stats_from_raw(spark: SparkSession, raw: DataFrame, location: str, batch_id: int | None = None) -> DataFrame:
     """Per-step statistics of every stored raw row, upserted into ``location`` by key."""
-    write_batch(ops.step_link_stats(raw.select("t", "link", "v")), location, batch_id)
+    write_batch(ops.step_link_stats(raw.select("t", "link", "v")), location, rebuild_batch() if batch_id is None else batch_id)
     return read_upserted(spark, location, STEP_STATS_SCHEMA, STEP_KEYS)
 
 
@@ -305,15 +306,10 @@ def append_raw_batch_job(spark: SparkSession, data_dir: str, batch_id: int = 0)
     )
 
 
-def batch_status(spark: SparkSession, status_location: str) -> DataFrame:
-    return read_status(spark, status_location)
-
-
 __all__ = [name for name in dir() if name.endswith("_job")] + [
     "append_raw_batch",
     "backfill_link_stats",
     "backfill_window_stats",
-    "batch_status",
     "rebuild_stats_from_raw",
     "upsert_stats_batches",
 ]

@@ -8,6 +8,7 @@ from roadpulse.sinks.tables import (
     read_appended,
     read_batches,
     read_upserted,
+    rebuild_batch,
     with_storage_id,
     write_batch,
     read_last_batch,
@@ -24,6 +25,7 @@ __all__ = [
     "read_batches",
     "read_status",
     "read_upserted",
+    "rebuild_batch",
     "record_status",
     "with_storage_id",
     "write_batch",

@@ -22,14 +22,13 @@ STATUS_SCHEMA = T.StructType(
     ]
 )
 _RECORD_SCHEMA = T.StructType([STATUS_SCHEMA["ok"], STATUS_SCHEMA["error"]])
-MAX_ERROR_CHARS = 4000
 
 
 def record_status(
     spark: SparkSession, location: str, collection: str, batch_id: int, ok: bool, error: str | None = None
 ) -> None:
     """Store the outcome of one batch of one collection, replacing an earlier outcome."""
-    text = None if ok else (error or "unknown error")[:MAX_ERROR_CHARS]
+    text = None if ok else (error or "unknown error")
     path = f"{location.rstrip('/')}/collection={collection}/batch_id={int(batch_id)}/attempt={new_attempt()}"
     spark.createDataFrame([(bool(ok), text)], _RECORD_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(path)
 

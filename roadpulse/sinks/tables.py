@@ -7,8 +7,8 @@ newest attempt of each batch, so a batch retried after a failure, or a micro-bat
 from a streaming checkpoint, replaces its earlier attempt instead of adding to it.
 
 * An **append** collection reads as base plus the newest attempt of every batch.
-* An **upsert** collection reads, for each key, the row of the greatest batch (the base ranks
-  below every batch). Update-mode streams emit running totals, so the newest row replaces the
+* An **upsert** collection reads, for each key, the row written last (the base ranks below every
+  batch), so a rebuild replaces what a stream wrote before it and gives way to what comes later. Update-mode streams emit running totals, so the newest row replaces the
   stored one; values are never added together. Null and NaN key parts match themselves.
 
 Finding the newest attempts is a small aggregate over the partition columns and a semi-join,
@@ -32,7 +32,11 @@ from roadpulse.sources.stored import stored_table_scan
 
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
-BASE_BATCH = -1
+
+
+def rebuild_batch() -> int:
+    """A batch number of its own for a rebuild: negative, so it never meets a stream's number."""
+    return -time.time_ns()
 
 
 def new_attempt() -> str:
@@ -74,10 +78,13 @@ def newest_attempts(rows: DataFrame, group: Sequence[str] = (BATCH_COLUMN,)) ->
     return rows.join(latest, [*group, ATTEMPT_COLUMN], "left_semi")
 
 
+def _stored(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+    return newest_attempts(stored_table_scan(spark, location, storage_schema(schema)))
+
+
 def read_batches(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
     """Every stored row of the newest attempt of each batch, with its ``batch_id``."""
-    rows = stored_table_scan(spark, location, storage_schema(schema))
-    return newest_attempts(rows).select(*schema.names, BATCH_COLUMN)
+    return _stored(spark, location, schema).select(*schema.names, BATCH_COLUMN)
 
 
 def read_last_batch(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
@@ -90,14 +97,15 @@ def read_last_batch(spark: SparkSession, location: str, schema: T.StructType) ->
 def _with_base(batches: DataFrame, schema: T.StructType, base: DataFrame | None) -> DataFrame:
     if base is None:
         return batches
-    return base.select(*schema.names).withColumn(BATCH_COLUMN, F.lit(BASE_BATCH).cast("bigint")).unionByName(batches)
+    return base.select(*schema.names).withColumn(ATTEMPT_COLUMN, F.lit("")).unionByName(batches)
 
 
 def read_appended(
     spark: SparkSession, location: str, schema: T.StructType, base: DataFrame | None = None
 ) -> DataFrame:
     """An append collection: base rows plus every batch, no key, no deduplication."""
-    return _with_base(read_batches(spark, location, schema), schema, base).select(*schema.names)
+    batches = _stored(spark, location, schema).select(*schema.names, ATTEMPT_COLUMN)
+    return _with_base(batches, schema, base).select(*schema.names)
 
 
 def read_upserted(
@@ -108,8 +116,8 @@ def read_upserted(
     base: DataFrame | None = None,
 ) -> DataFrame:
     """An upsert collection: one row per key, the newest written."""
-    rows = _with_base(read_batches(spark, location, schema), schema, base)
-    return newest_per_key(rows, keys, BATCH_COLUMN).select(*schema.names)
+    batches = _stored(spark, location, schema).select(*schema.names, ATTEMPT_COLUMN)
+    return newest_per_key(_with_base(batches, schema, base), keys, ATTEMPT_COLUMN).select(*schema.names)
 
 
 def compact(

@@ -47,8 +47,8 @@ CATCH_UP: Trigger = {"availableNow": True}
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# Largest |t| turned into an event time (about year 5138); beyond it the time is left null.
-_MAX_EVENT_SECONDS = 1e11
+# Timestamps are 64-bit microseconds: seconds beyond this have none.
+_MAX_EVENT_SECONDS = 9.2e12
 
 
 def prefer_disk_state(spark: SparkSession) -> None:

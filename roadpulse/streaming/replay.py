@@ -33,8 +33,6 @@ from roadpulse.schemas import POSITION_COLUMNS, POSITION_SCHEMA
 
 DEFAULT_INTERVAL_S = 1.0
 TARGET_BLOCK_ROWS = 4_000_000
-# Step tables up to this many rows are broadcast when staging; larger ones are shuffled.
-BROADCAST_STEPS_MAX = 2_000_000
 
 STAGED_SCHEMA = T.StructType([T.StructField("step", T.LongType(), True), *POSITION_SCHEMA.fields])
 
@@ -63,8 +61,6 @@ def stage_log(
     n_steps, total_rows = int(totals["n"]), int(totals["rows"] or 0)
     per_block = max(1, int(target_rows * n_steps // max(total_rows, 1)))
     lookup = steps.select("t", "step", (F.col("step") / F.lit(per_block)).cast("bigint").alias("block"))
-    if n_steps <= BROADCAST_STEPS_MAX:
-        lookup = F.broadcast(lookup)
     staged = positions.join(lookup, "t").select("block", "step", *POSITION_COLUMNS)
     (
         staged.repartitionByRange("block", "step", "name")

@@ -150,3 +150,11 @@ def test_payload_text_keeps_null(spark):
 def test_time_bucket_truncates_toward_zero(spark, t, bucket):
     df = spark.createDataFrame([(t,)], "t double")
     assert df.select(time_bucket("t")).first()[0] == bucket
+
+
+def test_text_that_is_not_json_gives_no_fields(spark):
+    from roadpulse.functions.codec import decode_position
+
+    payloads = [("{'t':5.0,'link':'A'}",), ('{"t":5.0,"link":"A"} xyz',), (' {"t":5.0,"link":"it\'s"}\n',)]
+    decoded = spark.createDataFrame(payloads, "value string").select(decode_position(F.col("value")).alias("p")).select("p.t")
+    assert [r.t for r in decoded.collect()] == [None, None, 5.0]

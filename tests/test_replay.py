@@ -73,9 +73,9 @@ def test_dense_steps_rank_distinct_values(spark):
 
 def test_publish_order_numbers_moving_rows_by_step(spark, data_root):
     from roadpulse.functions.codec import decode_position
-    from roadpulse.plans.batch import replay_publish_job
+    from roadpulse.plans.batch import publish_order_job
 
-    msgs = replay_publish_job(spark, f"{data_root}/odd")
+    msgs = publish_order_job(spark, f"{data_root}/odd")
     got = msgs.select("seq", "t", decode_position(F.col("value")).alias("d")).collect()
     assert sorted(r["seq"] for r in got) == list(range(len(got)))
     ts = [r["t"] for r in sorted(got, key=lambda r: r["seq"])]

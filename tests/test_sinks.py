@@ -109,3 +109,26 @@ def test_compact_keeps_what_reads_return(spark, work):
     assert same_rows(before, after) and len(after) == 2
     appended = rows_of(compact(spark, f"{work}/t", STEP_STATS_SCHEMA, None, f"{work}/all"))
     assert len(appended) == 3
+
+
+def test_rebuild_replaces_stored_rows_and_later_batches_replace_it(spark, work):
+    from roadpulse.plans.batch import rebuild_stats_from_raw
+
+    def stats(count):
+        return spark.createDataFrame([(0.0, "A", count, 1.0, 1.0, 1.0)], STATS_DDL)
+
+    def counts():
+        return [r.vcount for r in read_upserted(spark, work, STEP_STATS_SCHEMA, STEP_KEYS).collect()]
+
+    write_batch(stats(98), work, 0)
+    write_batch(stats(99), work, 5)
+    raw = spark.createDataFrame([(0.0, "A", 3.0)], "t double, link string, v double")
+    assert [r.vcount for r in rebuild_stats_from_raw(spark, raw, work).collect()] == [1]
+    write_batch(stats(2), work, 6)
+    write_batch(stats(2), work, 6)
+    assert counts() == [2]
+
+
+def test_a_long_error_comes_back_whole(spark, work):
+    record_status(spark, work, "stats", 0, False, "x" * 10_000)
+    assert read_status(spark, work).first()["error"] == "x" * 10_000
