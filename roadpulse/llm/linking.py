@@ -1,12 +1,15 @@
 """From shared bands to classes: pivots, exact checks and distributed union-find.
 
-Never are all pairs of a bucket formed. In each round the best connected ids of every bucket are its
-pivots (those with the most company over all their buckets: the original rather than one of its copies), and the other members are compared with them alone. Members that resemble a pivot are linked
-and done; the others, usually few, choose new pivots among themselves, until every member of every
-bucket has met a pivot it resembles or was a pivot itself. The first round has one pivot per bucket
-and settles nearly all members; later ones have ``MORE`` times as many each, so few rounds suffice.
-One item sits in many buckets with different pivots, so items that resemble each other are linked
-along several ways.
+Never are all texts of a bucket compared in pairs. In each round the best connected ids of every bucket
+are its pivots (those with the most company over all their buckets: the original rather than one of its
+copies), and the other members are compared with them alone. Members that resemble a pivot are linked and
+done; the others choose new pivots among themselves, until every member of every bucket is done or was a
+pivot itself. The first round has one pivot per bucket and settles nearly all members; later ones have
+``MORE`` times as many each, so few rounds suffice. One item sits in many buckets with different pivots, so
+items that resemble each other are linked along several ways.
+
+Members left after the first round mostly share a passage but are not alike. They get a sketch of two bits for each
+of ``REGISTERS`` MinHash registers, and only pairs whose sketches allow the wanted similarity go on to their texts.
 
 Results of each round are written to the checkpoint folder, so lost executors cost one round.
 """
@@ -17,10 +20,14 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadpulse.llm.hashing import mix, slices
+
+
 def shared_buckets(lists: DataFrame) -> DataFrame:
     """``hash, id`` of all buckets with at least two different ids, from rows ``hash, ids``."""
     same = Window.partitionBy("hash")
@@ -34,24 +41,66 @@ def shared_buckets(lists: DataFrame) -> DataFrame:
 
 
 MORE = 6
+REGISTERS = 256
+_PARTS = [f"_s{i}" for i in range(REGISTERS // 32)]
+
+
+def _sketched(signatures: Callable[[list[str]], np.ndarray]):
+    """Arrow function: (id, text) to id and the lowest two bits of each scrambled register, 32 to a number."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shifts = np.arange(0, 64, 2, dtype=np.uint64)
+        for batch in batches:
+            texts = batch["text"].to_pylist()
+            for a, b in slices(texts):
+                bits = (mix(signatures(texts[a:b])) & np.uint64(3)).reshape(b - a, len(_PARTS), 32)
+                parts = np.bitwise_or.reduce(bits << shifts, axis=2).view(np.int64)
+                columns = [pa.array(np.ascontiguousarray(part)) for part in parts.T]
+                yield pa.RecordBatch.from_arrays([batch["id"].slice(a, b - a), *columns], ["id", *_PARTS])
+
+    return run
+
+
+def may_resemble(threshold: float) -> Column:
+    """Whether the sketches in ``_s0, ...`` and ``_p_s0, ...`` allow a similarity of ``threshold``.
+
+    Unequal registers agree in two bits by chance once in four times. The limit is 3.5 standard deviations
+    above what a pair of just that similarity has on average, which one such pair in 4,000 exceeds.
+    """
+    share = 0.75 * (1 - threshold)
+    limit = REGISTERS * share + 3.5 * (REGISTERS * share * (1 - share)) ** 0.5
+    unequal = F.lit(0)
+    for part in _PARTS:
+        x = F.col(part).bitwiseXOR(F.col(f"_p{part}"))
+        either = x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555))
+        unequal = unequal + F.bit_count(either)
+    return unequal <= int(limit)
 
 
-def _checked(features: Callable[[str], Any], similar: Callable[[Any, Any], bool]):
+def _checked(features: Callable[[str], Any], similarity: Callable[[Any, Any], float], threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = lru_cache(maxsize=64)(features)  # pairs of one pivot follow each other
         for batch in batches:
             pairs = zip(batch["text"].to_pylist(), batch["pivot_text"].to_pylist())
-            yield batch.select(["id", "pivot"]).filter(pa.array([similar(of(a), of(b)) for a, b in pairs], pa.bool_()))
+            alike = [bool(similarity(of(a), of(b)) >= threshold) for a, b in pairs]
+            yield batch.select(["id", "pivot"]).filter(pa.array(alike, pa.bool_()))
 
     return run
 
 
-def link(
-    members: DataFrame, texts: DataFrame, features: Callable[[str], Any], similar: Callable[[Any, Any], bool]
+def linked_classes(
+    members: DataFrame,
+    texts: DataFrame,
+    signatures: Callable[[list[str]], np.ndarray],
+    features: Callable[[str], Any],
+    similarity: Callable[[Any, Any], float],
+    threshold: float,
 ) -> DataFrame:
-    """Links ``id, pivot`` between members of a bucket (``hash, id``) whose texts' features are ``similar``.
+    """``id, root`` for all ids linked to another: the smallest id each is connected to.
 
-    ``texts`` has ``id, text``; both tables should be stored, as every round reads them.
+    Links are between members of a bucket (``hash, id``) whose texts' ``features`` have at least the
+    ``similarity`` ``threshold``; ``signatures`` gives ``REGISTERS`` MinHash registers of each text. ``texts`` has
+    ``id, text``; both tables should be stored, as every round reads them.
     """
     pivot_texts = texts.select(F.col("id").alias("pivot"), F.col("text").alias("pivot_text"))
     company = members.groupBy("hash").agg(F.count("*").alias("_n"))
@@ -59,21 +108,27 @@ def link(
     members = members.join(ranks, "id").select("hash", "id", "rank")
     by_rank = Window.partitionBy("hash").orderBy(F.desc("rank"), "id")
     links, count = None, 1
+    behind = F.expr("rank < _p_rank OR rank = _p_rank AND id > pivot")
     while True:
-        pivots = members.withColumn("_place", F.row_number().over(by_rank)).where(F.col("_place") <= count)
-        pivots = pivots.select("hash", F.col("id").alias("pivot"), F.col("rank").alias("_top"))
-        met = members.join(pivots, "hash").where("rank < _top OR rank = _top AND id > pivot").checkpoint()
-        if met.isEmpty():
-            return links if links is not None else met.select("id", "pivot")
+        pivots = members.withColumn("_place", F.row_number().over(by_rank)).where(F.col("_place") <= count).drop("_place")
+        pivots = pivots.select("hash", F.col("id").alias("pivot"), *[F.col(c).alias(f"_p{c}" if c in _PARTS else f"_p_{c}") for c in pivots.columns[2:]])
+        met = members.join(pivots, "hash").where(behind if count == 1 else behind & may_resemble(threshold))
+        met = met.select("hash", "id", "pivot").checkpoint()
         pairs = met.select("id", "pivot").distinct().join(texts, "id").join(pivot_texts, "pivot")
-        checked = pairs.select("id", "text", "pivot", "pivot_text").mapInArrow(
-            _checked(features, similar), "id bigint, pivot bigint"
+        found = pairs.select("id", "text", "pivot", "pivot_text").mapInArrow(
+            _checked(features, similarity, threshold), "id bigint, pivot bigint"
         )
-        found = checked.checkpoint()
+        found = found.checkpoint()
         links = found if links is None else links.unionByName(found)
-        done = met.join(found, ["id", "pivot"], "left_semi").select("hash", "id")
-        done = done.unionByName(met.select("hash", F.col("pivot").alias("id")))
-        members = met.select("hash", "id", "rank").distinct().join(done, ["hash", "id"], "left_anti")
+        done = met.join(found, ["id", "pivot"]).select("hash", "id")
+        done = done.unionByName(pivots.select("hash", F.col("pivot").alias("id")))
+        members = members.join(done, ["hash", "id"], "left_anti").checkpoint()
+        if members.isEmpty():
+            return components(links)
+        if count == 1:
+            left = texts.join(members.select("id").distinct(), "id")
+            sketches = left.select("id", "text").mapInArrow(_sketched(signatures), ", ".join(f"{c} bigint" for c in ["id", *_PARTS]))
+            members = members.join(sketches, "id").select("hash", "id", "rank", *_PARTS).checkpoint()
         count *= MORE
 
 
