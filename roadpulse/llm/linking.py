@@ -29,13 +29,17 @@ from roadpulse.llm.hashing import mix, slices
 
 
 def shared_buckets(lists: DataFrame) -> DataFrame:
-    """``hash, id`` of all buckets with at least two different ids, from rows ``hash, ids``."""
+    """``hash, id, company`` of all buckets with at least two different ids, from rows ``hash, ids``.
+
+    ``company`` is the size of the bucket, in which an id counts once for each row that lists it.
+    """
     same = Window.partitionBy("hash")
     return (
         lists.withColumn("_low", F.min(F.col("ids")[0]).over(same))
         .withColumn("_high", F.max(F.element_at("ids", -1)).over(same))
+        .withColumn("company", F.sum(F.size("ids")).over(same))
         .where("_low < _high")
-        .select("hash", F.explode("ids").alias("id"))
+        .select("hash", F.explode("ids").alias("id"), "company")
         .distinct()
     )
 
@@ -98,38 +102,43 @@ def linked_classes(
 ) -> DataFrame:
     """``id, root`` for all ids linked to another: the smallest id each is connected to.
 
-    Links are between members of a bucket (``hash, id``) whose texts' ``features`` have at least the
+    Links are between members of a bucket (``hash, id, company``) whose texts' ``features`` have at least the
     ``similarity`` ``threshold``; ``signatures`` gives ``REGISTERS`` MinHash registers of each text. ``texts`` has
     ``id, text``; both tables should be stored, as every round reads them.
     """
     pivot_texts = texts.select(F.col("id").alias("pivot"), F.col("text").alias("pivot_text"))
-    company = members.groupBy("hash").agg(F.count("*").alias("_n"))
-    ranks = members.join(company, "hash").groupBy("id").agg(F.sum("_n").alias("rank"))
-    members = members.join(ranks, "id").select("hash", "id", "rank")
+
+    def linked(met: DataFrame) -> DataFrame:
+        pairs = met.select("id", "pivot").distinct().join(texts, "id").join(pivot_texts, "pivot")
+        pairs = pairs.select("id", "text", "pivot", "pivot_text")
+        return pairs.mapInArrow(_checked(features, similarity, threshold), "id bigint, pivot bigint").checkpoint()
+
+    rank = F.sum("company").over(Window.partitionBy("id"))
+    members = members.select("hash", "id", rank.alias("rank")).checkpoint()
+    best = members.groupBy("hash").agg(F.min(F.struct(-F.col("rank"), "id")).alias("_best"))
+    met = members.join(best.select("hash", F.col("_best.id").alias("pivot")), "hash").where("id != pivot").checkpoint()
+    links = linked(met)
+    left = met.join(links, ["id", "pivot"], "left_anti").select("hash", "id", "rank")
+    several = left.groupBy("hash").agg(F.count("*").alias("_n")).where("_n > 1").select("hash")
+    left = left.join(several, "hash").checkpoint()
+    sketches = texts.join(left.select("id").distinct(), "id").select("id", "text")
+    sketches = sketches.mapInArrow(_sketched(signatures), ", ".join(f"{c} bigint" for c in ["id", *_PARTS]))
+    members = left.join(sketches, "id").select("hash", "id", "rank", *_PARTS).checkpoint()
+
     by_rank = Window.partitionBy("hash").orderBy(F.desc("rank"), "id")
-    links, count = None, 1
     behind = F.expr("rank < _p_rank OR rank = _p_rank AND id > pivot")
-    while True:
-        pivots = members.withColumn("_place", F.row_number().over(by_rank)).where(F.col("_place") <= count).drop("_place")
-        pivots = pivots.select("hash", F.col("id").alias("pivot"), *[F.col(c).alias(f"_p{c}" if c in _PARTS else f"_p_{c}") for c in pivots.columns[2:]])
-        met = members.join(pivots, "hash").where(behind if count == 1 else behind & may_resemble(threshold))
-        met = met.select("hash", "id", "pivot").checkpoint()
-        pairs = met.select("id", "pivot").distinct().join(texts, "id").join(pivot_texts, "pivot")
-        found = pairs.select("id", "text", "pivot", "pivot_text").mapInArrow(
-            _checked(features, similarity, threshold), "id bigint, pivot bigint"
-        )
-        found = found.checkpoint()
-        links = found if links is None else links.unionByName(found)
+    count = MORE
+    while not members.isEmpty():
+        pivots = members.withColumn("_place", F.row_number().over(by_rank)).where(F.col("_place") <= count)
+        pivots = pivots.select("hash", F.col("id").alias("pivot"), F.col("rank").alias("_p_rank"), *[F.col(c).alias(f"_p{c}") for c in _PARTS])
+        met = members.join(pivots, "hash").where(behind & may_resemble(threshold)).select("hash", "id", "pivot").checkpoint()
+        found = linked(met)
+        links = links.unionByName(found)
         done = met.join(found, ["id", "pivot"]).select("hash", "id")
         done = done.unionByName(pivots.select("hash", F.col("pivot").alias("id")))
         members = members.join(done, ["hash", "id"], "left_anti").checkpoint()
-        if members.isEmpty():
-            return components(links)
-        if count == 1:
-            left = texts.join(members.select("id").distinct(), "id")
-            sketches = left.select("id", "text").mapInArrow(_sketched(signatures), ", ".join(f"{c} bigint" for c in ["id", *_PARTS]))
-            members = members.join(sketches, "id").select("hash", "id", "rank", *_PARTS).checkpoint()
         count *= MORE
+    return components(links)
 
 
 def components(links: DataFrame) -> DataFrame:
