@@ -28,18 +28,22 @@ from pyspark.sql import functions as F
 from roadpulse.llm.hashing import mix, slices
 
 
-def shared_buckets(lists: DataFrame) -> DataFrame:
-    """``hash, id, company`` of all buckets with at least two different ids, from rows ``hash, ids``.
+def bucket_rows(ids: np.ndarray, bands: np.ndarray) -> pa.RecordBatch:
+    """Rows ``hash, id`` for the band hashes (``ids x bands``) of some items."""
+    columns = [pa.array(bands.ravel().view(np.int64)), pa.array(np.repeat(ids, bands.shape[1]))]
+    return pa.RecordBatch.from_arrays(columns, ["hash", "id"])
 
-    ``company`` is the size of the bucket, in which an id counts once for each row that lists it.
+
+def shared_buckets(rows: DataFrame) -> DataFrame:
+    """``hash, id, company`` of all buckets with at least two different ids, from rows ``hash, id``.
+
+    ``company`` is the number of rows of the bucket.
     """
     same = Window.partitionBy("hash")
     return (
-        lists.withColumn("_low", F.min(F.col("ids")[0]).over(same))
-        .withColumn("_high", F.max(F.element_at("ids", -1)).over(same))
-        .withColumn("company", F.sum(F.size("ids")).over(same))
+        rows.withColumns({"_low": F.min("id").over(same), "_high": F.max("id").over(same), "company": F.count("*").over(same)})
         .where("_low < _high")
-        .select("hash", F.explode("ids").alias("id"), "company")
+        .select("hash", "id", "company")
         .distinct()
     )
 
