@@ -37,4 +37,4 @@ def read_status(spark: SparkSession, location: str) -> DataFrame:
     """One row per (collection, batch_id): ok, and the error text when not ok."""
     stored = T.StructType([*STATUS_SCHEMA.fields, T.StructField("attempt", T.StringType(), True)])
     rows = stored_table_scan(spark, location, stored)
-    return newest_attempts(rows, ("collection", "batch_id")).select(*STATUS_SCHEMA.names)
+    return newest_attempts(rows).select(*STATUS_SCHEMA.names)

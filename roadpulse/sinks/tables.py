@@ -2,8 +2,9 @@
 
 Layout: a stored collection is an optional read-only *base* (rows stored before) plus a folder
 of batches, ``<location>/batch_id=<n>/attempt=<a>/``. Every write of batch ``n`` goes to a new
-attempt folder whose name sorts in write order; nothing is ever deleted. Reads see only the
-newest attempt of each batch, so a batch retried after a failure, or a micro-batch replayed
+attempt folder whose name sorts in write order and ends with the writer, so that streams with
+different checkpoints, which all count from 0, do not replace each other's batches. Nothing is ever
+deleted. Reads see only the newest attempt of each batch of a writer, so a batch retried after a failure, or a micro-batch replayed
 from a streaming checkpoint, replaces its earlier attempt instead of adding to it.
 
 * An **append** collection reads as base plus the newest attempt of every batch.
@@ -11,8 +12,8 @@ from a streaming checkpoint, replaces its earlier attempt instead of adding to i
   batch), so a rebuild replaces what a stream wrote before it and gives way to what comes later. Update-mode streams emit running totals, so the newest row replaces the
   stored one; values are never added together. Null and NaN key parts match themselves.
 
-Finding the newest attempts is a small aggregate over the partition columns and a semi-join,
-never a window over a whole batch. Keyed reads resolve keys with ``row_number`` over
+The newest attempts are found from the folder names alone, so older ones are never read and
+appended tables need no shuffle. Keyed reads resolve keys with ``row_number`` over
 ``partitionBy(keys)``: one shuffle on the key, with a ``WindowGroupLimit`` pre-filter on the
 map side. ``compact`` folds base and batches into a new table when the batch count grows.
 """
@@ -32,6 +33,7 @@ from roadpulse.sources.stored import stored_table_scan
 
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
+ATTEMPT_CHARS = 29
 
 
 def rebuild_batch() -> int:
@@ -39,9 +41,9 @@ def rebuild_batch() -> int:
     return -time.time_ns()
 
 
-def new_attempt() -> str:
-    """A fresh attempt name; names sort in the order they were made."""
-    return f"a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+def new_attempt(writer: str = "") -> str:
+    """A fresh attempt name: ``ATTEMPT_CHARS`` that sort in the order they were made, then the writer."""
+    return f"a{time.time_ns():020d}{uuid.uuid4().hex[:8]}{writer}"
 
 
 def batch_location(location: str, batch_id: int, attempt: str) -> str:
@@ -54,9 +56,10 @@ def write_batch(
     batch_id: int,
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
+    writer: str = "",
 ) -> str:
-    """Write one attempt of batch ``batch_id``; it supersedes any earlier attempt on read."""
-    attempt = new_attempt()
+    """Write one attempt of batch ``batch_id``; on read it supersedes earlier ones of the same ``writer``."""
+    attempt = new_attempt(writer)
     target = batch_location(location, batch_id, attempt)
     rows.write.mode("errorifexists").format(fmt).options(**dict(options or {})).save(target)
     return attempt
@@ -72,10 +75,20 @@ def storage_schema(schema: T.StructType) -> T.StructType:
     )
 
 
-def newest_attempts(rows: DataFrame, group: Sequence[str] = (BATCH_COLUMN,)) -> DataFrame:
-    """Keep the rows of the newest attempt of each batch (or of each ``group``)."""
-    latest = rows.groupBy(*group).agg(F.max(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
-    return rows.join(latest, [*group, ATTEMPT_COLUMN], "left_semi")
+def attempt_names(rows: DataFrame) -> list[str]:
+    """The newest attempt of each batch of each writer, from the names of the stored files."""
+    newest: dict[tuple[str, str], str] = {}
+    for file in rows.inputFiles():
+        batch, _, rest = file.rpartition(f"/{ATTEMPT_COLUMN}=")
+        attempt = rest.split("/")[0]
+        key = batch, attempt[ATTEMPT_CHARS:]
+        newest[key] = max(attempt, newest.get(key, ""))
+    return list(newest.values())
+
+
+def newest_attempts(rows: DataFrame) -> DataFrame:
+    """Keep the newest attempt of each batch of each writer; the folders of others are not read."""
+    return rows.where(F.col(ATTEMPT_COLUMN).isin(attempt_names(rows)))
 
 
 def _stored(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
@@ -88,10 +101,9 @@ def read_batches(spark: SparkSession, location: str, schema: T.StructType) -> Da
 
 
 def read_last_batch(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
-    """The rows of the greatest batch only (for outputs that rewrite their whole result)."""
-    rows = read_batches(spark, location, schema)
-    last = rows.agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
-    return rows.join(last, BATCH_COLUMN, "left_semi").select(*schema.names)
+    """The rows of the batch written last (for outputs that rewrite their whole result)."""
+    rows = stored_table_scan(spark, location, storage_schema(schema))
+    return rows.where(F.col(ATTEMPT_COLUMN) == max(attempt_names(rows), default="")).select(*schema.names)
 
 
 def _with_base(batches: DataFrame, schema: T.StructType, base: DataFrame | None) -> DataFrame:

@@ -13,6 +13,11 @@ from roadpulse.sinks.tables import with_storage_id, write_batch
 ON_ERROR = ("raise", "continue")
 
 
+def query_id(batch: DataFrame) -> str:
+    """The identity that a stream keeps in its checkpoint; empty outside a stream."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+
+
 def batch_writer(
     location: str,
     collection: str,
@@ -20,7 +25,6 @@ def batch_writer(
     storage_ids: bool = False,
     on_error: str = "raise",
     clock: Callable[[], float] = time.time,
-    fail_if: Callable[[int], bool] | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """Build the ``foreachBatch`` function that stores one output.
 
@@ -30,7 +34,7 @@ def batch_writer(
     re-raised by default, which stops the query before its offsets are committed, so the batch
     is retried on restart; ``on_error="continue"`` records the error and moves on.
     The batch is then drained so a stateful query still commits its state; its rows are lost,
-    as the policy says. ``fail_if`` injects a write failure for a batch number (to test recovery).
+    as the policy says. Batches are numbered per checkpoint, so each is stored under the identity of its query.
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}")
@@ -38,10 +42,8 @@ def batch_writer(
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         try:
-            if fail_if is not None and fail_if(batch_id):
-                raise OSError(f"injected write failure in batch {batch_id}")
             rows = with_storage_id(batch, batch_id, int(clock())) if storage_ids else batch
-            write_batch(rows, location, batch_id)
+            write_batch(rows, location, batch_id, writer=query_id(batch))
         except Exception as err:
             if status_location:
                 record_status(spark, status_location, collection, batch_id, False, f"{type(err).__name__}: {err}")

@@ -65,25 +65,20 @@ def start_outputs(
     outputs: tuple[str, ...] = ("raw_data", "stats", "windowed_stats"),
     triggers: dict[str, Trigger] | None = None,
     on_error: str = "raise",
-    fail_if: dict[str, Callable[[int], bool]] | None = None,
 ) -> dict[str, StreamingQuery]:
     """Start one query per output; ``source()`` builds a fresh record stream for each."""
     trig = {"raw_data": RAW_TRIGGER, "stats": STATS_TRIGGER, "windowed_stats": WINDOW_TRIGGER, "console": CONSOLE_TRIGGER}
     trig.update(triggers or {})
-    inject = fail_if or {}
     started: dict[str, StreamingQuery] = {}
     try:
         for out in outputs:
             common = {"checkpoint": layout.checkpoint(out), "trigger": trig[out]}
             if out == "raw_data":
-                q = start_raw_ingest(source(), layout.table(out), status=layout.status, on_error=on_error,
-                                     fail_if=inject.get(out), **common)
+                q = start_raw_ingest(source(), layout.table(out), status=layout.status, on_error=on_error, **common)
             elif out == "stats":
-                q = start_link_stats(source(), layout.table(out), status=layout.status, on_error=on_error,
-                                     fail_if=inject.get(out), **common)
+                q = start_link_stats(source(), layout.table(out), status=layout.status, on_error=on_error, **common)
             elif out == "windowed_stats":
-                q = start_window_stats(source(), layout.table(out), status=layout.status, on_error=on_error,
-                                       fail_if=inject.get(out), **common)
+                q = start_window_stats(source(), layout.table(out), status=layout.status, on_error=on_error, **common)
             elif out == "console":
                 q = start_stats_console(source(), snapshot=layout.console, **common)
             else:

@@ -17,12 +17,13 @@ Without a watermark a record of any age revises its group and state is never evi
 keys contain the step. Set ``spark.sql.shuffle.partitions`` before a query first starts: the
 checkpoint fixes the state partitioning. The stateful outputs use the RocksDB state store,
 which keeps state on local disk rather than in executor memory, unless the session names
-another provider (``prefer_disk_state``); a restarted query keeps the provider of its checkpoint.
+another provider (``disk_state``); a restarted query keeps the provider of its checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ from roadpulse.functions.measures import speed_measures
 from roadpulse.operators.aggregates import bucket_link_stats, step_link_stats
 from roadpulse.schemas import WINDOW_MEASURES
 from roadpulse.sinks.tables import write_batch
-from roadpulse.sinks.writer import batch_writer
+from roadpulse.sinks.writer import batch_writer, query_id
 from roadpulse.sources.messages import decode_messages
 
 Trigger = Mapping[str, object]
@@ -51,11 +52,18 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 _MAX_EVENT_SECONDS = 9.2e12
 
 
-def prefer_disk_state(spark: SparkSession) -> None:
-    """Use the RocksDB state store unless the session already names a provider: per-step and
-    per-bucket state is never evicted, so it outgrows executor memory on a long stream."""
-    if spark.conf.get(STATE_PROVIDER_KEY, None) is None:
+@contextmanager
+def disk_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside use the RocksDB state store unless the session names a provider: per-step
+    and per-bucket state is never evicted, so it outgrows executor memory on a long stream."""
+    named = spark.conf.get(STATE_PROVIDER_KEY, None) is not None
+    if not named:
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        if not named:
+            spark.conf.unset(STATE_PROVIDER_KEY)
 
 
 def _start(
@@ -67,12 +75,11 @@ def _start(
     name: str | None,
     stateful: bool = False,
 ) -> StreamingQuery:
-    if stateful:
-        prefer_disk_state(frame.sparkSession)
     writer = frame.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    return writer.trigger(**dict(trigger)).start()
+    with disk_state(frame.sparkSession) if stateful else nullcontext():
+        return writer.trigger(**dict(trigger)).start()
 
 
 def start_raw_ingest(
@@ -82,11 +89,10 @@ def start_raw_ingest(
     status: str | None = None,
     trigger: Trigger = RAW_TRIGGER,
     on_error: str = "raise",
-    fail_if: Callable[[int], bool] | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
     """Append every decoded record (partition, offset, nine fields, storage id) to ``table``."""
-    sink = batch_writer(table, "raw_data", status, storage_ids=True, on_error=on_error, fail_if=fail_if)
+    sink = batch_writer(table, "raw_data", status, storage_ids=True, on_error=on_error)
     return _start(decode_messages(records), "append", sink, checkpoint, trigger, name)
 
 
@@ -97,12 +103,11 @@ def start_link_stats(
     status: str | None = None,
     trigger: Trigger = STATS_TRIGGER,
     on_error: str = "raise",
-    fail_if: Callable[[int], bool] | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
     """Keep per-step statistics of all records current in ``table`` by keyed upsert."""
     stats = step_link_stats(decode_messages(records, ("t", "link", "v"), keep_identity=False))
-    sink = batch_writer(table, "stats", status, on_error=on_error, fail_if=fail_if)
+    sink = batch_writer(table, "stats", status, on_error=on_error)
     return _start(stats, "update", sink, checkpoint, trigger, name, stateful=True)
 
 
@@ -114,12 +119,11 @@ def start_window_stats(
     width: float = DEFAULT_WIDTH_S,
     trigger: Trigger = WINDOW_TRIGGER,
     on_error: str = "raise",
-    fail_if: Callable[[int], bool] | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
     """Keep per-bucket statistics of all records current in ``table`` by keyed upsert."""
     stats = bucket_link_stats(decode_messages(records, ("t", "link", "v"), keep_identity=False), width)
-    sink = batch_writer(table, "windowed_stats", status, on_error=on_error, fail_if=fail_if)
+    sink = batch_writer(table, "windowed_stats", status, on_error=on_error)
     return _start(stats, "update", sink, checkpoint, trigger, name, stateful=True)
 
 
@@ -131,10 +135,17 @@ def console_view(
     ``roadpulse.sinks.read_last_batch``)."""
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        print(f"-------- stats, batch {batch_id} --------")
-        batch.show(rows, truncate=truncate)
-        if snapshot:
-            write_batch(batch, snapshot, batch_id)
+        # The state is committed only if every partition is processed, and showing rows reads just a few.
+        batch.persist()
+        try:
+            if snapshot:
+                write_batch(batch, snapshot, batch_id, writer=query_id(batch))
+            else:
+                batch.write.format("noop").mode("overwrite").save()
+            print(f"-------- stats, batch {batch_id} --------")
+            batch.show(rows, truncate=truncate)
+        finally:
+            batch.unpersist()
 
     return show
 

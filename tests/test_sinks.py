@@ -132,3 +132,14 @@ def test_rebuild_replaces_stored_rows_and_later_batches_replace_it(spark, work):
 def test_a_long_error_comes_back_whole(spark, work):
     record_status(spark, work, "stats", 0, False, "x" * 10_000)
     assert read_status(spark, work).first()["error"] == "x" * 10_000
+
+
+def test_an_empty_attempt_replaces_an_older_one_and_reads_do_not_shuffle(spark, work):
+    rows = spark.createDataFrame([(0.0, "A", 1, 1.0, 1.0, 1.0)], STATS_DDL)
+    write_batch(rows, work, 0)
+    write_batch(rows.where("false"), work, 0)
+    write_batch(rows, work, 1)
+    stored = read_appended(spark, work, STEP_STATS_SCHEMA)
+    assert stored.count() == 1
+    plan = stored._jdf.queryExecution().toString()
+    assert "Exchange" not in plan and "Join" not in plan

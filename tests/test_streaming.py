@@ -19,6 +19,7 @@ from roadpulse.schemas import (
     WINDOW_KEYS,
     WINDOW_STATS_SCHEMA,
 )
+from roadpulse.sinks import writer
 from roadpulse.sinks import read_appended, read_last_batch, read_status, read_upserted
 from roadpulse.sources import decode_messages, message_stream
 from roadpulse.streaming import (
@@ -95,7 +96,19 @@ def test_window_stats_and_restart_resume(spark, work):
     assert [r for r in got if r[0] == 0.0] == [(0.0, "A", 3, round(70.0 / 3, 9), 40.0, 10.0)]
 
 
-def test_failed_write_is_retried_without_loss_or_double(spark, work):
+def fail_writes(monkeypatch, when):
+    """Let the stored write of a batch fail where ``when(batch_id)`` says so."""
+    write = writer.write_batch
+
+    def failing(rows, location, batch_id, **options):
+        if when(batch_id):
+            raise OSError(f"no space left for batch {batch_id}")
+        return write(rows, location, batch_id, **options)
+
+    monkeypatch.setattr(writer, "write_batch", failing)
+
+
+def test_failed_write_is_retried_without_loss_or_double(spark, work, monkeypatch):
     land(spark, f"{work}/in", ARRIVALS)
     failed = {"done": False}
 
@@ -105,7 +118,8 @@ def test_failed_write_is_retried_without_loss_or_double(spark, work):
             return True
         return False
 
-    q = start_raw_ingest(stream(spark, f"{work}/in"), f"{work}/t", f"{work}/c", f"{work}/s", trigger=CATCH_UP, fail_if=fail_once)
+    fail_writes(monkeypatch, fail_once)
+    q = start_raw_ingest(stream(spark, f"{work}/in"), f"{work}/t", f"{work}/c", f"{work}/s", trigger=CATCH_UP)
     with pytest.raises(Exception):
         q.awaitTermination()
     status = {(r["batch_id"], r["ok"]) for r in read_status(spark, f"{work}/s").collect()}
@@ -119,10 +133,11 @@ def test_failed_write_is_retried_without_loss_or_double(spark, work):
     assert (2, True) in final and (2, False) not in final
 
 
-def test_continue_policy_records_and_moves_on(spark, work):
+def test_continue_policy_records_and_moves_on(spark, work, monkeypatch):
+    fail_writes(monkeypatch, lambda batch_id: batch_id == 1)
     land(spark, f"{work}/in", ARRIVALS[:3])
     q = start_link_stats(stream(spark, f"{work}/in"), f"{work}/t", f"{work}/c", f"{work}/s", trigger=CATCH_UP,
-                         on_error="continue", fail_if=lambda b: b == 1)
+                         on_error="continue")
     q.awaitTermination()
     status = sorted((r["batch_id"], r["ok"]) for r in read_status(spark, f"{work}/s").collect())
     assert status == [(0, True), (1, False), (2, True)]
@@ -157,20 +172,42 @@ def test_fan_out_job_runs_all_outputs(spark, work):
     assert all(counts[c] == per[c] + 1 for c in outputs)
 
 
-def test_stateful_outputs_prefer_disk_state_unless_a_provider_is_named(spark):
-    from roadpulse.streaming.outputs import ROCKSDB_PROVIDER, STATE_PROVIDER_KEY, prefer_disk_state
+def test_console_without_snapshot_runs_through_all_batches(spark, work, capsys):
+    """More groups than are shown, over several partitions and batches."""
+    land(spark, f"{work}/in", [[(float(5 * i + 1000 * b), 1.0) for i in range(40)] for b in range(3)])
+    start_stats_console(stream(spark, f"{work}/in"), f"{work}/c", trigger=CATCH_UP).awaitTermination()
+    assert "batch 2 " in capsys.readouterr().out
+
+
+def test_new_checkpoint_hides_no_stored_rows(spark, work):
+    land(spark, f"{work}/in", ARRIVALS)
+    for checkpoint in ("c1", "c2"):
+        start_raw_ingest(stream(spark, f"{work}/in"), f"{work}/t", f"{work}/{checkpoint}", trigger=CATCH_UP).awaitTermination()
+    assert read_appended(spark, f"{work}/t", RAW_STREAM_SCHEMA).count() == 12
+
+
+def test_default_triggers():
+    from roadpulse.streaming import outputs
+
+    triggers = [outputs.RAW_TRIGGER, outputs.STATS_TRIGGER, outputs.WINDOW_TRIGGER, outputs.CONSOLE_TRIGGER]
+    assert [t["processingTime"] for t in triggers] == ["5 seconds", "5 seconds", "10 seconds", "5 seconds"]
+
+
+def test_disk_state_applies_to_its_queries_only_and_yields_to_a_named_provider(spark):
+    from roadpulse.streaming.outputs import ROCKSDB_PROVIDER, STATE_PROVIDER_KEY, disk_state
 
     before = spark.conf.get(STATE_PROVIDER_KEY, None)
+    named = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
     try:
         spark.conf.unset(STATE_PROVIDER_KEY)
-        prefer_disk_state(spark)
-        assert spark.conf.get(STATE_PROVIDER_KEY) == ROCKSDB_PROVIDER
-        named = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+        default = spark.conf.get(STATE_PROVIDER_KEY, None)
+        with disk_state(spark):
+            assert spark.conf.get(STATE_PROVIDER_KEY) == ROCKSDB_PROVIDER
+        assert spark.conf.get(STATE_PROVIDER_KEY, None) == default
         spark.conf.set(STATE_PROVIDER_KEY, named)
-        prefer_disk_state(spark)
-        assert spark.conf.get(STATE_PROVIDER_KEY) == named
+        with disk_state(spark):
+            assert spark.conf.get(STATE_PROVIDER_KEY) == named
     finally:
-        if before is None:
-            spark.conf.unset(STATE_PROVIDER_KEY)
-        else:
+        spark.conf.unset(STATE_PROVIDER_KEY)
+        if before is not None:
             spark.conf.set(STATE_PROVIDER_KEY, before)
