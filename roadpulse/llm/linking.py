@@ -1,14 +1,13 @@
 """From shared bands to classes: pivots, exact checks and distributed union-find.
 
-Never are all texts of a bucket compared in pairs. In each round the best connected ids of every bucket
-are its pivots (those with the most company over all their buckets: the original rather than one of its
-copies), and the other members are compared with them alone. Members that resemble a pivot are linked and
-done; the others choose new pivots among themselves, until every member of every bucket is done or was a
-pivot itself. The first round has one pivot per bucket and settles nearly all members; later ones have
-``MORE`` times as many each, so few rounds suffice. One item sits in many buckets with different pivots, so
-items that resemble each other are linked along several ways.
-
-Members left after the first round mostly share a passage but are not alike. They get a sketch of two bits for each
+In the first round the best connected id of every bucket is its pivot (the one with the most company over all
+its buckets: the original rather than one of its copies), and the other members are compared with it alone.
+That settles nearly all members. But a text may resemble a copy and not the original, so each bucket that still
+holds several connected groups goes on: its members serve as pivots one after another, ``MORE`` times as many in each
+round, for all members of other groups. Members of one group are never compared again, so many copies
+cost little, and at the end every pair of a bucket is connected or was checked.
+
+Members of such buckets mostly share a passage but are not alike. They get a sketch of two bits for each
 of ``REGISTERS`` MinHash registers, and only pairs whose sketches allow the wanted similarity go on to their texts.
 
 Results of each round are written to the checkpoint folder, so lost executors cost one round.
@@ -122,27 +121,44 @@ def linked_classes(
     best = members.groupBy("hash").agg(F.min(F.struct(-F.col("rank"), "id")).alias("_best"))
     met = members.join(best.select("hash", F.col("_best.id").alias("pivot")), "hash").where("id != pivot").checkpoint()
     links = linked(met)
-    left = met.join(links, ["id", "pivot"], "left_anti").select("hash", "id", "rank")
-    several = left.groupBy("hash").agg(F.count("*").alias("_n")).where("_n > 1").select("hash")
-    left = left.join(several, "hash").checkpoint()
-    sketches = texts.join(left.select("id").distinct(), "id").select("id", "text")
+    groups = components(links).checkpoint()
+    unsettled = met.join(links, ["id", "pivot"], "left_anti").select("hash").distinct()
+    same, by_rank = Window.partitionBy("hash"), Window.partitionBy("hash").orderBy(F.desc("rank"), "id")
+    members = members.join(unsettled, "hash", "left_semi").join(groups.withColumnRenamed("root", "group"), "id", "left")
+    members = members.withColumn("group", F.coalesce("group", "id"))
+    members = members.withColumns(
+        {"place": F.row_number().over(by_rank), "home": F.first("group").over(by_rank), "size": F.count("*").over(same), "_low": F.min("group").over(same), "_high": F.max("group").over(same)}
+    )
+    members = members.where("size > 2 AND _low < _high").select("hash", "id", "place", "size", "group", "home").checkpoint()
+    sketches = texts.join(members.select("id").distinct(), "id").select("id", "text")
     sketches = sketches.mapInArrow(_sketched(signatures), ", ".join(f"{c} bigint" for c in ["id", *_PARTS]))
-    members = left.join(sketches, "id").select("hash", "id", "rank", *_PARTS).checkpoint()
-
-    by_rank = Window.partitionBy("hash").orderBy(F.desc("rank"), "id")
-    behind = F.expr("rank < _p_rank OR rank = _p_rank AND id > pivot")
-    count = MORE
-    while not members.isEmpty():
-        pivots = members.withColumn("_place", F.row_number().over(by_rank)).where(F.col("_place") <= count)
-        pivots = pivots.select("hash", F.col("id").alias("pivot"), F.col("rank").alias("_p_rank"), *[F.col(c).alias(f"_p{c}") for c in _PARTS])
-        met = members.join(pivots, "hash").where(behind & may_resemble(threshold)).select("hash", "id", "pivot").checkpoint()
-        found = linked(met)
-        links = links.unionByName(found)
-        done = met.join(found, ["id", "pivot"]).select("hash", "id")
-        done = done.unionByName(pivots.select("hash", F.col("pivot").alias("id")))
-        members = members.join(done, ["hash", "id"], "left_anti").checkpoint()
-        count *= MORE
-    return components(links)
+    members = members.join(sketches, "id").checkpoint()
+
+    # ``group`` and ``home`` (the group of the bucket's first pivot) stay as they are; ``merged`` tells what became of them.
+    edges, merged, served, count = None, None, 1, MORE
+    now = members.withColumns({"root": F.col("group"), "_home": F.col("home")})
+    while (now.where("root != _home").agg(F.max("size")).first()[0] or 0) > served:
+        pivots = now.where(F.col("place").between(served + 1, served + count))
+        pivots = pivots.select("hash", *[F.col(c).alias(f"_p{c}") for c in _PARTS], *[F.col(c).alias(f"_p_{c}") for c in ("id", "place", "group", "root")])
+        # One of two groups is not at home. If neither is, the pair meets once: when the better of the two is the pivot.
+        apart = F.expr("root != _p_root AND (_p_root = _home OR place > _p_place)")
+        met = now.where("root != _home").join(pivots, "hash").where(apart & may_resemble(threshold))
+        met = met.select("id", F.col("_p_id").alias("pivot"), "group", "_p_group").distinct().checkpoint()
+        found = met.join(linked(met), ["id", "pivot"]).select(F.col("group").alias("id"), F.col("_p_group").alias("pivot"))
+        found = found.distinct().checkpoint()
+        served, count = served + count, count * MORE
+        if found.isEmpty():
+            continue
+        edges = found if edges is None else edges.unionByName(found)
+        merged = components(edges).checkpoint()
+        now = members.join(merged.select(F.col("id").alias("group"), "root"), "group", "left")
+        now = now.join(merged.select(F.col("id").alias("home"), F.col("root").alias("_home")), "home", "left")
+        now = now.withColumns({"root": F.coalesce("root", "group"), "_home": F.coalesce("_home", "home")}).checkpoint()
+    if merged is None:
+        return groups
+    alone = merged.join(groups, "id", "left_anti").select("id", F.col("id").alias("root"))
+    tops = merged.select(F.col("id").alias("root"), F.col("root").alias("_top"))
+    return groups.unionByName(alone).join(tops, "root", "left").select("id", F.coalesce("_top", "root").alias("root"))
 
 
 def components(links: DataFrame) -> DataFrame:
