@@ -36,6 +36,11 @@ CACHED_WORDS = 300_000
 _SIMPLE = re.compile(r"([a-zA-ZÀ-ÖØ-öø-ÿ]+)([.,;:!?*#$%&|]*)").fullmatch
 
 
+#: ``split()`` also cuts at these four controls, which are no white space to a tokenizer.
+_CONTROLS = re.compile(r"[\x1c-\x1f]").search
+_WORDS = re.compile(r"[\S\x1c-\x1f]+").findall
+
+
 class WordTokens(dict):
     """Token ids of single words as bytes, for tokenizers that treat words apart.
 
@@ -66,7 +71,8 @@ class WordTokens(dict):
     def encode(self, text: str | None) -> bytes:
         """Token ids of a whole text, 4 bytes each."""
         if self.apart:
-            return b"".join(map(self.__getitem__, (text or "").split()))
+            text = text or ""
+            return b"".join(map(self.__getitem__, _WORDS(text) if _CONTROLS(text) else text.split()))
         return np.array(self.tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes()
 
 

@@ -44,6 +44,15 @@ def test_token_files_round_trip(spark, work, vocabulary):
     assert expected in [read_document(f.file, 104) for f in files.collect()]
 
 
+def test_control_characters_keep_their_tokens(vocabulary):
+    rng = random.Random(12)
+    tokenizer, words = Tokenizer.from_file(vocabulary), word_tokens(vocabulary)
+    parts = ["a", "Bc", "7", ".", " ", "\n", "\x85", "\xa0", *map(chr, range(32))]
+    for text in ["a\x1cb", *("".join(rng.choices(parts, k=12)) for _ in range(3000))]:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == ids, repr(text)
+
+
 def test_a_damaged_frame_is_noticed(spark, work, vocabulary):
     rows = spark.createDataFrame([(1, "some words"), (2, "more words")], SCHEMA).coalesce(1)
     path = write_tokens(rows, work, vocabulary, end_id=1).first()["file"].removeprefix("file:")
