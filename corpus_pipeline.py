@@ -16,8 +16,9 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    return judge_documents(docs).where("kept").select(*COLUMNS)
+    """Drop documents that fail the quality rules, and boilerplate lines from the others."""
+    kept = judge_documents(docs).where("kept").withColumn("text", F.col("clean_text"))
+    return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(*COLUMNS)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

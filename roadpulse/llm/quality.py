@@ -99,8 +99,13 @@ def text_figures(documents: DataFrame) -> DataFrame:
     ).drop("_figures")
 
 
+def _line_hash(line: Column) -> Column:
+    """Hash of a line in lower case, with white space and digits as one space."""
+    return F.xxhash64(F.lower(F.trim(F.regexp_replace(line, r"[\s\d]+", " "))))
+
+
 def boilerplate(documents: DataFrame, max_texts: int = 20, max_share: float = 0.02) -> DataFrame:
-    """Words that each text loses as boilerplate: ``_source``, ``_text`` (its hash) and ``lost_words``.
+    """Lines that each text loses as boilerplate: ``_source``, ``_text`` (its hash) and ``_lines`` (their hashes).
 
     Needs ``doc_id``, ``source`` and ``text``. Exact copies are one text. A null source is a source like any other.
     """
@@ -109,37 +114,41 @@ def boilerplate(documents: DataFrame, max_texts: int = 20, max_share: float = 0.
     )
     first = texts.groupBy("_source", "_text").agg(F.min("doc_id").alias("_doc"))
     sizes = first.groupBy("_source").agg(F.count("*").alias("_texts"))
-    norm = F.lower(F.trim(F.regexp_replace("_line", r"[\s\d]+", " ")))
     lines = (
         texts.select("doc_id", "_source", "_text", F.explode(F.array_distinct(F.split("text", "\n"))).alias("_line"))
-        .select("doc_id", "_source", "_text", F.xxhash64(norm).alias("_hash"), F.regexp_count("_line", F.lit(WORD)).alias("_n"))
-        .where("_n > 0")
+        .where(F.col("_line").rlike(WORD))
+        .select("doc_id", "_source", "_text", _line_hash(F.col("_line")).alias("_hash"))
     )
     # Few lines are in many rows; only theirs are counted by distinct text.
     often = lines.groupBy("_source", "_hash").agg(F.count("*").alias("_rows")).where(F.col("_rows") > max_texts).drop("_rows")
-    held = lines.join(often, ["_source", "_hash"]).groupBy("_source", "_hash", "_text").agg(F.min("doc_id").alias("_doc"), F.max("_n").alias("_n"))
+    held = lines.join(often, ["_source", "_hash"]).groupBy("_source", "_hash", "_text").agg(F.min("doc_id").alias("_doc"))
     counts = held.groupBy("_source", "_hash").agg(F.count("*").alias("_held"), F.min("_doc").alias("_first"))
     common = counts.join(sizes, "_source").where((F.col("_held") > max_texts) & (F.col("_held") > max_share * F.col("_texts")))
     lost = held.join(common.select("_source", "_hash", "_first"), ["_source", "_hash"]).where("_doc > _first")
-    return lost.groupBy("_source", "_text").agg(F.sum("_n").alias("lost_words"))
+    return lost.groupBy("_source", "_text").agg(F.collect_list("_hash").alias("_lines"))
 
 
 def judge_documents(documents: DataFrame, max_lost: float = 0.7, **limits: float) -> DataFrame:
-    """``documents`` (``doc_id``, ``source``, ``text``) with figures, ``lost_words`` and ``kept``.
+    """``documents`` (``doc_id``, ``source``, ``text``) with figures, ``clean_text``, ``lost_words`` and ``kept``.
 
+    ``clean_text`` is the text without its boilerplate lines, and ``lost_words`` the number of words in these.
     ``kept`` is false if the text itself fails (under 50 words, or over half of its words in repeated
     windows) or if boilerplate takes more than ``max_lost`` of its words. Null texts have no words and fail. Input
     columns named like the added ones are replaced; ``limits`` are those of ``boilerplate``.
     """
-    lost = boilerplate(documents, **limits).select("_source", "_text", F.col("lost_words").alias("_lost"))
+    lost = boilerplate(documents, **limits)
     keyed = text_figures(documents).withColumns({"_source": F.coalesce("source", F.lit("")), "_text": F.xxhash64("text")})
-    columns = [c for c in keyed.columns if c not in ("_source", "_text", "lost_words", "kept")]
-    joined = keyed.join(lost, ["_source", "_text"], "left").withColumn("lost_words", F.coalesce("_lost", F.lit(0)))
+    columns = [c for c in keyed.columns if c not in ("_source", "_text", "clean_text", "lost_words", "kept")]
+    stays = F.filter(F.split("text", "\n"), lambda x: ~x.rlike(WORD) | ~F.array_contains("_lines", _line_hash(x)))
+    clean = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(stays, "\n"))
+    joined = keyed.join(lost, ["_source", "_text"], "left").withColumn("clean_text", clean)
+    left = F.when(F.col("_lines").isNull(), F.col("n_words")).otherwise(F.regexp_count("clean_text", F.lit(WORD)))
+    joined = joined.withColumn("lost_words", F.col("n_words") - left)
     kept = ~F.col("base_failed") & (F.col("lost_words") <= max_lost * F.col("n_words"))
-    return joined.select(*columns, "lost_words", kept.alias("kept"))
+    return joined.select(*columns, "clean_text", "lost_words", kept.alias("kept"))
 
 
 def quality_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Figures and verdict of every document."""
+    """Figures, verdict and text without boilerplate of every document."""
     documents = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "source", "text")
     return judge_documents(documents).drop("source", "text")

@@ -75,3 +75,11 @@ def test_boilerplate_documents_are_rejected_and_copies_are_not(spark):
     rows += [(200 + i, copied, "site") for i in range(60)] + [(300, f"{menu}\n{prose(10)}", "other")]
     got = judge_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
     assert {r.doc_id for r in got if not r.kept} == set(range(1, 50))
+
+
+def test_boilerplate_lines_leave_all_texts_but_the_first(spark):
+    rng = random.Random(8)
+    prose = ["\n\n".join(" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(40)) for _ in range(2)) for _ in range(30)]
+    rows = [(i, f"Share this {i}\n{p}\nshare  this 7", "site") for i, p in enumerate(prose)]
+    got = judge_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert {r.doc_id: (r.clean_text, r.lost_words) for r in got} == {i: (p, 6) if i else (rows[0][1], 0) for i, p in enumerate(prose)}
