@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.decontamination import find_leaks
 from roadpulse.llm.fuzzy_lines import drop_repeated_lines
 from roadpulse.llm.near_duplicates import near_duplicate_classes
-from roadpulse.llm.packing import pack, word_count
+from roadpulse.llm.packing import pack, with_token_counts
 from roadpulse.llm.quality import judge_documents
 from roadpulse.workspace import fresh_dir, table_path
 
@@ -41,7 +43,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every document its training batch."""
-    return pack(docs, word_count())
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack(with_token_counts(docs, tokenizer), F.col("n_tokens"))
 
 
 STAGES = [

@@ -8,11 +8,17 @@ group is cut into batches on its own, so a bucket with a third of all rows is ma
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from roadpulse.workspace import table_path
+from roadpulse.llm.token_files import word_tokens
+from roadpulse.workspace import fresh_dir, table_path
 
 EXACT = 256
 GROUP = 20_000
@@ -87,12 +93,27 @@ def pack(documents: DataFrame, length: Column, buckets: int = 16, batch_tokens:
     )
 
 
-def word_count(text: str = "text") -> Column:
-    """Words of a text and one for its end."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)) + 1
+def with_token_counts(documents: DataFrame, tokenizer: str) -> DataFrame:
+    """``documents`` plus ``n_tokens``: the tokens of ``text`` and one for its end.
+
+    ``tokenizer`` is a path that executors can read. The result is stored, so that each text is encoded once.
+    Needs ``spark.checkpoint.dir``.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = word_tokens(tokenizer)
+        for batch in batches:
+            counts = pa.array([len(words.encode(text.as_py())) // 4 + 1 for text in batch["text"]], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, counts], [*batch.schema.names, "n_tokens"])
+
+    rows = documents.drop("n_tokens")
+    stored = fresh_dir(documents.sparkSession, "token-counts")
+    rows.mapInArrow(run, StructType([*rows.schema.fields, StructField("n_tokens", LongType())])).write.parquet(stored)
+    return documents.sparkSession.read.parquet(stored)
 
 
 def packing_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its training batch; lengths are counted in words."""
-    documents = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", word_count().alias("n_tokens"))
-    return pack(documents, F.col("n_tokens"))
+    """Every document with its training batch."""
+    documents = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack(with_token_counts(documents, tokenizer).select("doc_id", "n_tokens"), F.col("n_tokens"))

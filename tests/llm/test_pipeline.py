@@ -1,8 +1,11 @@
 """Decontamination against a direct comparison, and the whole pipeline, on small invented texts."""
 
+import os
 import random
 import re
 
+from tokenizers import Tokenizer
+
 from corpus_pipeline import STAGES, run
 from roadpulse.llm.decontamination import MASKS, find_leaks
 
@@ -70,6 +73,8 @@ def test_pipeline_keeps_clean_documents_once(spark, work):
     got = run(spark, work).collect()
     assert sorted(r.doc_id for r in got) == sorted(clean)
     assert {r.doc_id: r.text for r in got} == clean
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert all(r.n_tokens == len(tokenizer.encode(r.text, add_special_tokens=False).ids) + 1 for r in got)
     empty = frame.limit(0)
     for _, stage in STAGES:
         empty = stage(spark, empty, work)
