@@ -7,19 +7,20 @@ text can be cut there and every segment encoded by itself. Words repeat, so most
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
-CACHED = 300_000
+#: Words kept in memory by each Python worker: about 200 MB.
+CACHED = 1_000_000
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _PLAIN = re.compile(rf"[ -~\n{_LETTERS}]*").fullmatch
 #: How these tokenizers part a text of plain characters before they merge bytes.
 _PARTS = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]+| ?[0-9]+| ?[^\s{_LETTERS}0-9]+|\s+(?!\S)|\s+").findall
 _UNEVEN = re.compile(r"\s ").search
-_CUTS = re.compile(r"(?<=\S)(?= )").split
+_CUTS = re.compile(r"(?<=\S) ").split
 
 
 def byte_letters() -> dict[int, int]:
@@ -30,12 +31,13 @@ def byte_letters() -> dict[int, int]:
 
 
 class ByteTokens(dict):
-    """Token ids of segments as bytes, 4 for each id. ``plain_specials``: special tokens' strings are ordinary text."""
+    """Token ids, as bytes with 4 for each, of words that follow a space. ``plain_specials``: special tokens' strings are ordinary text."""
 
     def __init__(self, path: str, plain_specials: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain_specials
-        self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        specials = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(specials) or "(?!)").search
         self.model = self.tokenizer.model
         self.letters = byte_letters()
         self.parts: dict[str, bytes] = {}
@@ -44,35 +46,32 @@ class ByteTokens(dict):
         found = self.parts.get(text)
         if found is None:
             shown = text.encode().decode("latin-1").translate(self.letters)
-            found = np.array([token.id for token in self.model.tokenize(shown)], "<u4").tobytes()
+            found = array("I", [token.id for token in self.model.tokenize(shown)]).tobytes()
             if len(self.parts) >= CACHED:
                 self.parts.clear()
             self.parts[text] = found
         return found
 
-    def __missing__(self, segment: str) -> bytes:
-        if _PLAIN(segment) and not any(s in segment for s in self.specials):
-            found = b"".join(map(self.part, _PARTS(segment)))
-        else:
-            found = np.array(self.tokenizer.encode(segment, add_special_tokens=False).ids, "<u4").tobytes()
+    def segment(self, text: str) -> bytes:
+        if _PLAIN(text) and not self.special(text):
+            return b"".join(map(self.part, _PARTS(text)))
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED:
             self.clear()
-        self[segment] = found
+        self[word] = found = self.segment(" " + word)
         return found
 
     def encode(self, text: str | None) -> bytes:
         """Token ids of a whole text; null has none."""
-        if not text:
-            return b""
-        return b"".join(map(self.__getitem__, segments(text)))
+        first, *words = words_of(text or "")
+        return self.segment(first) + b"".join(map(self.__getitem__, words))
 
 
-def segments(text: str) -> list[str]:
-    """``text`` cut before each space that follows a character other than white space."""
-    if _UNEVEN(text):
-        return _CUTS(text)
-    first, *others = text.split(" ")
-    return [first] + [" " + word for word in others] if first else [" " + word for word in others]
+def words_of(text: str) -> list[str]:
+    """``text`` cut at each space that follows a character other than white space; the first word may be empty."""
+    return _CUTS(text) if _UNEVEN(text) else text.split(" ")
 
 
 @lru_cache(maxsize=2)
