@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 
 from roadpulse.schemas import POSITION_COLUMNS, POSITION_FIELDS, POSITION_SCHEMA
 
+_END_MARK = "_end_of_payload"
+
 
 def payload_text(value: Column | str = "value") -> Column:
     """The message bytes read as UTF-8 text; null stays null."""
@@ -40,9 +42,16 @@ def decode_position(text: Column, fields: Iterable[str] | None = None) -> Column
     Field names match case-sensitively, unknown fields are ignored, the bare token NaN and the
     string "NaN" read as NaN, and a number in a string field keeps its text. Strings in single quotes
     and text after the object are not JSON: such a payload gives a null struct.
+
+    The parser stops at the end of the first value, so the text is read as the first element of an array
+    that ends with a mark: anything after the object breaks the array or moves the mark.
     """
-    whole = F.when(text.rlike(r"(?s)^\s*\{.*\}\s*$"), text)
-    return F.from_json(whole, position_schema(fields), {"allowSingleQuotes": "false"})
+    schema = position_schema(fields)
+    marked = T.StructType([*schema.fields, T.StructField(_END_MARK, T.BooleanType(), True)])
+    closed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
+    values = F.from_json(closed, T.ArrayType(marked), {"allowSingleQuotes": "false"})
+    whole = (F.size(values) == 2) & values[1][_END_MARK]
+    return F.when(whole, F.struct(*[values[0][name].alias(name) for name in schema.names]))
 
 
 def encode_position(columns: Iterable[str] = POSITION_COLUMNS) -> Column:

@@ -32,7 +32,8 @@ SELECT link, time AS last_time, vcount, vspeed, vmax, vmin
 FROM step_stats
 QUALIFY row_number() OVER (
     PARTITION BY link
-    ORDER BY CASE WHEN time IS NULL THEN 0 WHEN CAST(time AS VARCHAR) LIKE '%nan' THEN 1 ELSE 2 END DESC, time DESC
+    ORDER BY CASE WHEN time IS NULL THEN 0 WHEN CAST(time AS VARCHAR) LIKE '%nan' THEN 1 ELSE 2 END DESC, time DESC,
+             doc_id DESC
 ) = 1
 ORDER BY link NULLS FIRST
 """
@@ -108,12 +109,18 @@ FROM by_step JOIN by_window ON by_step.link IS NOT DISTINCT FROM by_window.link
 """
 
 
-def latest_per_link(stats: DataFrame, time_col: str = "time", measures=STEP_MEASURES) -> DataFrame:
+def latest_per_link(
+    stats: DataFrame, time_col: str = "time", measures=STEP_MEASURES, tiebreak: str | None = None
+) -> DataFrame:
     """For each link (null included), its row with the greatest time, ordered by link.
 
-    Null and NaN times rank below every number (Spark alone would rank NaN highest).
+    Null and NaN times rank below every number (Spark alone would rank NaN highest). Among rows of
+    one link and time, the one with the greatest ``tiebreak`` counts.
     """
-    w = Window.partitionBy("link").orderBy(number_rank(time_col).desc(), F.col(time_col).desc())
+    order = [number_rank(time_col).desc(), F.col(time_col).desc()]
+    if tiebreak:
+        order.append(F.col(tiebreak).desc_nulls_last())
+    w = Window.partitionBy("link").orderBy(*order)
     return (
         stats.withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") == 1)
@@ -123,8 +130,11 @@ def latest_per_link(stats: DataFrame, time_col: str = "time", measures=STEP_MEAS
 
 
 def latest_link_stats(step_stats: DataFrame) -> DataFrame:
-    """The answer to "what is the latest speed on each link?" from stored per-step statistics."""
-    return latest_per_link(step_stats)
+    """The answer to "what is the latest speed on each link?" from stored per-step statistics.
+
+    A key that is stored twice counts with the row that has the greatest storage id.
+    """
+    return latest_per_link(step_stats, tiebreak="doc_id" if "doc_id" in step_stats.columns else None)
 
 
 def latest_link_stats_from_positions(positions: DataFrame) -> DataFrame:

@@ -158,3 +158,14 @@ def test_text_that_is_not_json_gives_no_fields(spark):
     payloads = [("{'t':5.0,'link':'A'}",), ('{"t":5.0,"link":"A"} xyz',), (' {"t":5.0,"link":"it\'s"}\n',)]
     decoded = spark.createDataFrame(payloads, "value string").select(decode_position(F.col("value")).alias("p")).select("p.t")
     assert [r.t for r in decoded.collect()] == [None, None, 5.0]
+
+
+def test_text_after_the_first_object_is_not_json(spark):
+    # Payloads made up for the test.
+    bad = ['{"t":1.5,"link":"a"} x}', '{"t":1.5}{"t":2}', '{"t":1.5},{"t":2}', '{"t":1.5}] }', '{"t":1.5}}', '{"t":1,}', "{'t':1}"]
+    good = ['{"t":1.5}', ' {"t":1.5}\n', '{"t":1.5,"note":"} x}"}', '{"t":1.5,"lane":{"t":[2]}}']
+    rows = spark.createDataFrame([(text,) for text in bad + good], "value string")
+    got = [r.t for r in rows.select(decode_position(F.col("value")).getField("t").alias("t")).collect()]
+    assert got == [None] * len(bad) + [1.5] * len(good)
+    listed = rows.selectExpr("0 AS partition", "0L AS offset", "timestamp'2024-01-01' AS timestamp", "value")
+    assert sorted(r.payload for r in bad_message_report(listed).collect()) == sorted(bad)
