@@ -50,7 +50,7 @@ GROUP BY orig, dest
 """
 
 
-def _on_road(link: str = "link"):
+def on_road(link: str = "link"):
     return F.col(link).isNotNull() & ~F.col(link).isin(QUEUED_LABEL, ARRIVED_LABEL)
 
 
@@ -68,8 +68,8 @@ def trip_summary(positions: DataFrame) -> DataFrame:
     parts = rows.groupBy("name", "orig", "dest").agg(
         F.max("dn").alias("dn"),
         F.min("t").alias("first_t"),
-        F.min(F.when(_on_road(), F.col("t"))).alias("departure_t"),
-        F.max(F.when(_on_road(), F.col("t"))).alias("last_on_road_t"),
+        F.min(F.when(on_road(), F.col("t"))).alias("departure_t"),
+        F.max(F.when(on_road(), F.col("t"))).alias("last_on_road_t"),
         F.min(F.when(F.col("link") == ARRIVED_LABEL, F.col("t"))).alias("arrival_t"),
     )
     trips = parts.groupBy("name").agg(

@@ -7,13 +7,14 @@ schemas, and returns a DataFrame; jobs that store a table write it under the sha
 
 from __future__ import annotations
 
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse import operators as ops
-from roadpulse.operators import congestion, quality, travel, trips
+from roadpulse.operators import audit, congestion, forecast, jams, quality, travel, trips, turns
 from roadpulse.functions.buckets import DEFAULT_WIDTH_S
 from roadpulse.functions.codec import encode_position
 from roadpulse.operators.merge import merge_updates
@@ -30,9 +31,10 @@ from roadpulse.schemas import (
 )
 from roadpulse.sinks.status import read_status, record_status
 from roadpulse.sinks.tables import (
+    adopt,
+    new_writer,
     read_appended,
     read_upserted,
-    rebuild_batch,
     with_storage_id,
     write_batch,
 )
@@ -42,6 +44,9 @@ from roadpulse.sources.stored import stored_table_scan
 from roadpulse.workspace import fresh_dir, table_path
 
 
+log = logging.getLogger(__name__)
+
+
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions_scan(spark, table_path(data_dir, "positions"))
 
@@ -163,6 +168,30 @@ def link_travel_time_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return travel.link_travel_time_stats(travel.link_travel_times(_positions(spark, data_dir)))
 
 
+def turning_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, how traffic turns from one road link into the next."""
+    return turns.turning_counts(_positions(spark, data_dir))
+
+
+def traffic_jams_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole traffic jams over neighbouring links, with their start, end and extent."""
+    return jams.traffic_jams(_positions(spark, data_dir))
+
+
+def speed_forecast(spark: SparkSession, positions: DataFrame, location: str) -> DataFrame:
+    """Store forecasts of link speeds and, beside them, their mean error and that of the naive forecast."""
+    forecast.speed_forecast(positions).write.mode("errorifexists").parquet(f"{location}/forecasts")
+    stored = spark.read.parquet(f"{location}/forecasts")
+    forecast.forecast_error(stored).write.mode("errorifexists").json(f"{location}/errors")
+    error = spark.read.json(f"{location}/errors").first()
+    log.info("speed forecast: %s; stored in %s", error.asDict(), location)
+    return stored.drop("naive_speed")
+
+
+def speed_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return speed_forecast(spark, _positions(spark, data_dir), fresh_dir(spark, "speed_forecast"))
+
+
 # Message jobs.
 
 
@@ -182,17 +211,17 @@ def bad_message_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.bad_message_report(_messages(spark, data_dir))
 
 
-def backfill_link_stats(spark: SparkSession, records: DataFrame, location: str, batch_id: int | None = None) -> DataFrame:
+def backfill_link_stats(spark: SparkSession, records: DataFrame, location: str) -> DataFrame:
     """Per-step statistics of every record (no speed filter), upserted by (time, link)."""
     stats = ops.step_link_stats(decode_messages(records, ("t", "link", "v"), keep_identity=False))
-    write_batch(stats, location, rebuild_batch() if batch_id is None else batch_id)
+    write_batch(stats, location, 0, writer=new_writer())
     return read_upserted(spark, location, STEP_STATS_SCHEMA, STEP_KEYS)
 
 
-def backfill_window_stats(spark: SparkSession, records: DataFrame, location: str, batch_id: int | None = None) -> DataFrame:
+def backfill_window_stats(spark: SparkSession, records: DataFrame, location: str) -> DataFrame:
     """Per-bucket statistics of every record (no speed filter), upserted by (window_start, link)."""
     stats = ops.bucket_link_stats(decode_messages(records, ("t", "link", "v"), keep_identity=False))
-    write_batch(stats, location, rebuild_batch() if batch_id is None else batch_id)
+    write_batch(stats, location, 0, writer=new_writer())
     return read_upserted(spark, location, WINDOW_STATS_SCHEMA, WINDOW_KEYS)
 
 
@@ -243,9 +272,9 @@ def newest_record_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.newest_record(_raw(spark, data_dir))
 
 
-def rebuild_stats_from_raw(spark: SparkSession, raw: DataFrame, location: str, batch_id: int | None = None) -> DataFrame:
+def rebuild_stats_from_raw(spark: SparkSession, raw: DataFrame, location: str) -> DataFrame:
     """Per-step statistics of every stored raw row, upserted into ``location`` by key."""
-    write_batch(ops.step_link_stats(raw.select("t", "link", "v")), location, rebuild_batch() if batch_id is None else batch_id)
+    write_batch(ops.step_link_stats(raw.select("t", "link", "v")), location, 0, writer=new_writer())
     return read_upserted(spark, location, STEP_STATS_SCHEMA, STEP_KEYS)
 
 
@@ -253,6 +282,39 @@ def rebuild_stats_from_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_stats_from_raw(spark, _raw(spark, data_dir), fresh_dir(spark, "stats"))
 
 
+def clean_raw_table(spark: SparkSession, raw: DataFrame, location: str) -> DataFrame:
+    """Write the raw rows without their copies, and the storage ids of undecodable rows to a quarantine table."""
+    audit.clean_raw_rows(raw).write.mode("errorifexists").parquet(f"{location}/rows")
+    audit.undecodable_rows(raw).write.mode("errorifexists").parquet(f"{location}/quarantine")
+    return spark.read.parquet(f"{location}/rows")
+
+
+def clean_raw_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_raw_table(spark, _raw(spark, data_dir), fresh_dir(spark, "clean_raw"))
+
+
+def stats_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys on which the stored statistics and the stored raw rows disagree."""
+    return audit.stats_audit(_raw(spark, data_dir), _step_stats(spark, data_dir))
+
+
+def compact_stats_table(spark: SparkSession, stored: DataFrame, updates: DataFrame, location: str) -> DataFrame:
+    """Fold stored statistics and all their micro-batches into the base of a new table, and read that.
+
+    Batches with greater numbers can then be written to the table; they replace rows by key.
+    """
+    folded = merge_updates(stored, updates, STEP_KEYS, STEP_STATS_COLUMNS, version="batch_id", stored_order="doc_id")
+    newest = updates.agg(F.max("batch_id")).first()[0]
+    if not adopt(folded, location, {} if newest is None else {"": int(newest)}):
+        raise RuntimeError(f"the new base in {location} differs from the table that it should replace")
+    return read_upserted(spark, location, STEP_STATS_SCHEMA, STEP_KEYS)
+
+
+def compact_stats_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    updates = stored_table_scan(spark, table_path(data_dir, "stats_batches"))
+    return compact_stats_table(spark, _step_stats(spark, data_dir), updates, fresh_dir(spark, "stats"))
+
+
 def upsert_stats_batches(
     spark: SparkSession, stored: DataFrame, updates: DataFrame, location: str
 ) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Streaming queries over a dataset's landed topic.
+"""Stream jobs that catch up with a topic archived as one finished table.
 
-The dataset holds the topic as one finished table. These functions first lay it out as a
-landing folder that grows file by file -- one file set per topic partition, written one after
-another, so a file stream sees successive arrivals and groups span micro-batches -- and then
-run the library's stream jobs over it with catch-up triggers, reading the stored results back.
+These jobs first lay the archive out as a landing folder that grows file by file -- one file set
+per topic partition, written one after another, so a file stream sees successive arrivals and groups
+span micro-batches -- and then run the library's stream jobs over it with catch-up triggers,
+reading the stored results back.
 The per-record outputs stop after all but the last arrival and resume from their checkpoint.
 """
 
@@ -34,17 +34,18 @@ from roadpulse.streaming.outputs import (
     start_window_stats,
     start_window_stats_watermarked,
 )
+from roadpulse.streaming.platoons import read_platoon_positions, start_platoon_positions
 from roadpulse.workspace import fresh_dir, table_path
 
 
-def topic_partitions(spark: SparkSession, sf_dir: str) -> list[int]:
-    records = read_messages(spark, table_path(sf_dir, "position_messages"))
+def topic_partitions(spark: SparkSession, data_dir: str) -> list[int]:
+    records = read_messages(spark, table_path(data_dir, "position_messages"))
     return sorted(r[0] for r in records.select("partition").distinct().collect())
 
 
-def land_topic(spark: SparkSession, sf_dir: str, landing: str, partitions: list[int]) -> None:
+def land_topic(spark: SparkSession, data_dir: str, landing: str, partitions: list[int]) -> None:
     """Write the records of each given topic partition as its own arrival under ``landing``."""
-    records = read_messages(spark, table_path(sf_dir, "position_messages"))
+    records = read_messages(spark, table_path(data_dir, "position_messages"))
     for p in partitions:
         records.where(F.col("partition") == F.lit(p)).write.mode("errorifexists").parquet(f"{landing}/slice={p}")
 
@@ -64,63 +65,70 @@ def _stream(spark: SparkSession, landing: str) -> DataFrame:
     return message_stream(spark, landing, max_files_per_trigger=1)
 
 
-def _landed(spark: SparkSession, sf_dir: str) -> dict[str, str]:
+def _landed(spark: SparkSession, data_dir: str) -> dict[str, str]:
     work = _work(spark)
-    land_topic(spark, sf_dir, work["landing"], topic_partitions(spark, sf_dir))
+    land_topic(spark, data_dir, work["landing"], topic_partitions(spark, data_dir))
     return work
 
 
 def _with_restart(
-    spark: SparkSession, sf_dir: str, start: Callable[[DataFrame, dict[str, str]], StreamingQuery]
+    spark: SparkSession, data_dir: str, start: Callable[[DataFrame, dict[str, str]], StreamingQuery]
 ) -> dict[str, str]:
     """Run a query over all but the last arrival, let it stop, land the rest and resume."""
     work = _work(spark)
-    parts = topic_partitions(spark, sf_dir)
-    land_topic(spark, sf_dir, work["landing"], parts[:-1])
+    parts = topic_partitions(spark, data_dir)
+    land_topic(spark, data_dir, work["landing"], parts[:-1])
     start(_stream(spark, work["landing"]), work).awaitTermination()
-    land_topic(spark, sf_dir, work["landing"], parts[-1:])
+    land_topic(spark, data_dir, work["landing"], parts[-1:])
     start(_stream(spark, work["landing"]), work).awaitTermination()
     return work
 
 
-def stream_raw_ingest_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_raw_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     work = _with_restart(
-        spark, sf_dir, lambda s, w: start_raw_ingest(s, w["table"], w["checkpoint"], w["status"], trigger=CATCH_UP)
+        spark, data_dir, lambda s, w: start_raw_ingest(s, w["table"], w["checkpoint"], w["status"], trigger=CATCH_UP)
     )
     return read_appended(spark, work["table"], RAW_STREAM_SCHEMA).select("partition", "offset", *POSITION_COLUMNS)
 
 
-def stream_link_stats_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_link_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     work = _with_restart(
-        spark, sf_dir, lambda s, w: start_link_stats(s, w["table"], w["checkpoint"], w["status"], trigger=CATCH_UP)
+        spark, data_dir, lambda s, w: start_link_stats(s, w["table"], w["checkpoint"], w["status"], trigger=CATCH_UP)
     )
     return read_upserted(spark, work["table"], STEP_STATS_SCHEMA, STEP_KEYS)
 
 
-def stream_window_stats_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_window_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     work = _with_restart(
-        spark, sf_dir, lambda s, w: start_window_stats(s, w["table"], w["checkpoint"], w["status"], trigger=CATCH_UP)
+        spark, data_dir, lambda s, w: start_window_stats(s, w["table"], w["checkpoint"], w["status"], trigger=CATCH_UP)
     )
     return read_upserted(spark, work["table"], WINDOW_STATS_SCHEMA, WINDOW_KEYS)
 
 
-def stream_stats_complete_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    work = _landed(spark, sf_dir)
+def stream_platoon_positions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = _with_restart(
+        spark, data_dir, lambda s, w: start_platoon_positions(s, w["table"], w["checkpoint"], w["status"], trigger=CATCH_UP)
+    )
+    return read_platoon_positions(spark, work["table"])
+
+
+def stream_stats_complete_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = _landed(spark, data_dir)
     snapshot = f"{work['root']}/console"
     start_stats_console(_stream(spark, work["landing"]), work["checkpoint"], snapshot, trigger=CATCH_UP).awaitTermination()
     return read_last_batch(spark, snapshot, STEP_STATS_SCHEMA)
 
 
-def stream_window_stats_watermarked_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    work = _landed(spark, sf_dir)
+def stream_window_stats_watermarked_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = _landed(spark, data_dir)
     start_window_stats_watermarked(
         _stream(spark, work["landing"]), work["table"], work["checkpoint"], work["status"], trigger=CATCH_UP
     ).awaitTermination()
     return read_upserted(spark, work["table"], WINDOW_STATS_SCHEMA, WINDOW_KEYS)
 
 
-def _run_job(spark: SparkSession, sf_dir: str, console: bool) -> JobLayout:
-    work = _landed(spark, sf_dir)
+def _run_job(spark: SparkSession, data_dir: str, console: bool) -> JobLayout:
+    work = _landed(spark, data_dir)
     layout = JobLayout(f"{work['root']}/job")
     outputs = ("raw_data", "stats", "windowed_stats") + (("console",) if console else ())
     queries = start_outputs(lambda: _stream(spark, work["landing"]), layout, outputs, {o: CATCH_UP for o in outputs})
@@ -128,9 +136,9 @@ def _run_job(spark: SparkSession, sf_dir: str, console: bool) -> JobLayout:
     return layout
 
 
-def stream_batch_status_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return stored_status(spark, _run_job(spark, sf_dir, console=False))
+def stream_batch_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_status(spark, _run_job(spark, data_dir, console=False))
 
 
-def traffic_stream_job_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return job_summary(spark, _run_job(spark, sf_dir, console=True))
+def traffic_stream_job_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return job_summary(spark, _run_job(spark, data_dir, console=True))

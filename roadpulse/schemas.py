@@ -82,5 +82,15 @@ DECODED_SCHEMA = T.StructType(
 # Raw rows stored by the ingest stream: storage id, record identity, nine fields.
 RAW_STREAM_SCHEMA = T.StructType([T.StructField("doc_id", T.StringType(), True), *DECODED_SCHEMA.fields])
 
+# Latest known position of a platoon, with the record it came from.
+PLATOON_POSITION_SCHEMA = T.StructType(
+    [
+        *POSITION_SCHEMA.fields,
+        T.StructField("sent_at", T.TimestampType(), True),
+        T.StructField("partition", T.IntegerType(), True),
+        T.StructField("offset", T.LongType(), True),
+    ]
+)
+
 # Latest statistics per link, as reported.
 LATEST_COLUMNS: tuple[str, ...] = ("link", "last_time", "vcount", "vspeed", "vmax", "vmin")

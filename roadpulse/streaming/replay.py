@@ -20,8 +20,10 @@ done, so a stopped replay resumes at the next step. The clock never ends by itse
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.operators.sequence import with_sequence
 from roadpulse.schemas import POSITION_COLUMNS, POSITION_SCHEMA
+from roadpulse.sinks.files import create_file, names_in, read_file
 
 DEFAULT_INTERVAL_S = 1.0
 TARGET_BLOCK_ROWS = 4_000_000
@@ -127,8 +130,18 @@ def snapshot_replay(
     sink: Callable[[DataFrame, int], None],
     interval_s: float = DEFAULT_INTERVAL_S,
 ) -> StagedLog:
-    """Stage the log under ``location`` and replay it step by step into ``sink``."""
-    staged = stage_log(spark, positions, f"{location.rstrip('/')}/staged")
+    """Stage the log under ``location`` and replay it step by step into ``sink``.
+
+    Called again with the same ``location``, it goes on where it stopped: the staged log is described in a
+    file that appears once all of it is written, and the clock remembers the steps done. A step whose
+    ``sink`` failed is delivered again, with the same number.
+    """
+    root = location.rstrip("/")
+    if "staged.json" in names_in(spark, root):
+        staged = StagedLog(**json.loads(read_file(spark, f"{root}/staged.json")))
+    else:
+        staged = stage_log(spark, positions, f"{root}/staged-{uuid.uuid4().hex[:12]}")
+        create_file(spark, f"{root}/staged.json", json.dumps(asdict(staged)))
     if staged.n_steps:
-        replay_staged(spark, staged, sink, f"{location.rstrip('/')}/clock", interval_s)
+        replay_staged(spark, staged, sink, f"{root}/clock", interval_s)
     return staged

@@ -4,12 +4,13 @@ distributed numbering against a brute-force ranking."""
 import json
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.operators.sequence import dense_steps, with_sequence
 from roadpulse.schemas import POSITION_COLUMNS, POSITION_SCHEMA
 from roadpulse.sinks import read_batches, write_batch
-from roadpulse.streaming.publish import replay_publish
+from roadpulse.streaming.publish import publish_step, replay_publish
 from roadpulse.streaming.replay import STAGED_SCHEMA, snapshot_replay
 from roadpulse.sources import message_stream
 from tests.helpers import norm, sort_key
@@ -55,6 +56,44 @@ def test_replay_publish_sends_moving_rows_per_step(spark, work):
     assert message_stream(spark, f"{work}/topic").isStreaming
 
 
+def test_a_stopped_replay_goes_on_without_losing_or_doubling_a_step(spark, work):
+    log = spark.createDataFrame(LOG, POSITION_SCHEMA)
+    sent: list[int] = []
+
+    def sink(fail_at):
+        def keep(rows, step):
+            if step == fail_at:
+                raise RuntimeError("made up for the test")
+            sent.extend([step] * rows.count())
+
+        return keep
+
+    with pytest.raises(Exception, match="made up for the test"):
+        snapshot_replay(spark, log, work, sink(2), interval_s=0.0)
+    assert sent == [0, 1]
+    snapshot_replay(spark, log, work, sink(None), interval_s=0.0)
+    assert sent == [0, 1, 2, 2, 2, 3, 4]
+    snapshot_replay(spark, log, work, sink(None), interval_s=0.0)
+    assert len(sent) == 7
+
+
+def test_a_retried_step_reaches_a_stream_once(spark, work):
+    log = spark.createDataFrame(LOG, POSITION_SCHEMA)
+    send = publish_step(landing=f"{work}/topic", log=lambda line: None)
+    for step, t in enumerate([5.0, 10.0, 10.0]):
+        send(log.where(F.col("t") == t), min(step, 1))
+    seen: list[str] = []
+    query = (
+        message_stream(spark, f"{work}/topic")
+        .writeStream.foreachBatch(lambda rows, _: seen.extend(bytes(r.value).decode() for r in rows.collect()))
+        .option("checkpointLocation", f"{work}/reader")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    assert sorted(json.loads(text)["t"] for text in seen) == [5.0, 10.0, 10.0]
+
+
 def test_sequence_matches_brute_force_ranking(spark):
     df = spark.range(0, 20000, numPartitions=13).select(
         (F.col("id") % 97).cast("double").alias("t"), F.col("id").cast("string").alias("name")

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from roadpulse import operators as ops
 from roadpulse.operators.merge import merge_updates
 from roadpulse.schemas import RAW_SCHEMA, STEP_KEYS, STEP_STATS_COLUMNS, STEP_STATS_SCHEMA
-from roadpulse.sinks import read_appended, read_status, read_upserted, record_status, with_storage_id, write_batch
+from roadpulse.sinks import compact, read_appended, read_status, read_upserted, record_status, with_storage_id, write_batch
+from roadpulse.sinks.files import create_file
+from roadpulse.sinks.manifest import current_base, entries, new_entry, switch_base
 from roadpulse.sources import stored_table_scan
 from tests.helpers import rows_of, same_rows
 
@@ -99,16 +101,68 @@ def test_newest_attempt_supersedes_a_larger_stale_one(spark, work):
     assert rows_of(read_upserted(spark, work, STEP_STATS_SCHEMA, STEP_KEYS)) == [(9.0, "B", 1, 2.0, 2.0, 2.0)]
 
 
-def test_compact_keeps_what_reads_return(spark, work):
-    from roadpulse.sinks import compact
-
-    write_batch(spark.createDataFrame([(0.0, "A", 1, 1.0, 1.0, 1.0)], STATS_DDL), f"{work}/t", 0)
-    write_batch(spark.createDataFrame([(0.0, "A", 2, 3.0, 5.0, 1.0), (5.0, "A", 1, 2.0, 2.0, 2.0)], STATS_DDL), f"{work}/t", 1)
-    before = rows_of(read_upserted(spark, f"{work}/t", STEP_STATS_SCHEMA, STEP_KEYS))
-    after = rows_of(compact(spark, f"{work}/t", STEP_STATS_SCHEMA, STEP_KEYS, f"{work}/base"))
-    assert same_rows(before, after) and len(after) == 2
-    appended = rows_of(compact(spark, f"{work}/t", STEP_STATS_SCHEMA, None, f"{work}/all"))
-    assert len(appended) == 3
+def stats_row(spark, time, count):
+    return spark.createDataFrame([(time, "A", count, 1.0, 1.0, 1.0)], STATS_DDL)
+
+
+def read_counts(spark, work):
+    rows = read_upserted(spark, work, STEP_STATS_SCHEMA, STEP_KEYS)
+    return {r.time: r.vcount for r in rows.collect()}, len({f.rpartition("/")[0] for f in rows.inputFiles()})
+
+
+def test_reads_after_compaction_skip_folded_batches_and_later_batches_replace_rows(spark, work):
+    for batch in range(4):
+        write_batch(stats_row(spark, float(batch // 2), batch), work, batch)
+    before, folders = read_counts(spark, work)
+    assert before == {0.0: 1, 1.0: 3} and folders == 4
+    assert compact(spark, work, STEP_STATS_SCHEMA, STEP_KEYS)
+    assert read_counts(spark, work) == (before, 1)
+    assert compact(spark, work, STEP_STATS_SCHEMA, STEP_KEYS)
+    # A batch that its writer repeats after a restart is part of the base already.
+    write_batch(stats_row(spark, 1.0, 3), work, 3)
+    assert read_counts(spark, work) == (before, 1)
+    write_batch(stats_row(spark, 1.0, 9), work, 4)
+    assert read_counts(spark, work) == ({0.0: 1, 1.0: 9}, 2)
+    assert compact(spark, work, STEP_STATS_SCHEMA, STEP_KEYS)
+    assert read_counts(spark, work) == ({0.0: 1, 1.0: 9}, 1)
+
+
+def test_appended_rows_stay_once_when_a_folded_batch_is_repeated(spark, work):
+    write_batch(stats_row(spark, 0.0, 1), work, 0)
+    write_batch(stats_row(spark, 0.0, 1), work, 1)
+    assert compact(spark, work, STEP_STATS_SCHEMA)
+    write_batch(stats_row(spark, 0.0, 1), work, 1)
+    assert read_appended(spark, work, STEP_STATS_SCHEMA).count() == 2
+
+
+def test_a_batch_on_its_way_during_compaction_is_kept(spark, work):
+    write_batch(stats_row(spark, 0.0, 1), work, 0)
+    slow = new_entry(spark, work, 1, "")
+    stats_row(spark, 0.0, 7).write.parquet(f"{work}/data/batch_id=1/attempt={slow.attempt}")
+    # It is entered under the old base just before the switch.
+    create_file(spark, f"{work}/commits/0/{slow.name}")
+    base, live = current_base(spark, work), entries(spark, work, current_base(spark, work))[:1]
+    stats_row(spark, 0.0, 1).write.parquet(f"{work}/data/batch_id=-1/attempt=bfolded")
+    switch_base(spark, work, base, live, "bfolded", {})
+    assert read_counts(spark, work) == ({0.0: 7}, 2)
+
+
+def test_an_unfinished_base_changes_nothing(spark, work):
+    write_batch(stats_row(spark, 0.0, 1), work, 0)
+    create_file(spark, f"{work}/bases/000000000001", '{"number": 1, "prev')
+    assert read_counts(spark, work) == ({0.0: 1}, 1)
+    assert compact(spark, work, STEP_STATS_SCHEMA, STEP_KEYS)
+    assert read_counts(spark, work) == ({0.0: 1}, 1)
+
+
+def test_compacted_statistics_take_later_batches(spark, work):
+    from roadpulse.plans.batch import compact_stats_table
+
+    stored = stats_row(spark, 0.0, 1).withColumn("doc_id", F.lit("a"))
+    updates = stats_row(spark, 1.0, 2).withColumn("batch_id", F.lit(3).cast("bigint"))
+    assert compact_stats_table(spark, stored, updates, work).count() == 2
+    write_batch(stats_row(spark, 0.0, 5), work, 4)
+    assert read_counts(spark, work) == ({0.0: 5, 1.0: 2}, 2)
 
 
 def test_rebuild_replaces_stored_rows_and_later_batches_replace_it(spark, work):
