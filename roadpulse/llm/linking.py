@@ -1,16 +1,14 @@
 """From shared bands to classes: pivots, exact checks and distributed union-find.
 
-In the first round the best connected id of every bucket is its pivot (the one with the most company over all
-its buckets: the original rather than one of its copies), and the other members are compared with it alone.
-That settles nearly all members. But a text may resemble a copy and not the original, so each bucket that still
-holds several connected groups goes on: its members serve as pivots one after another, ``MORE`` times as many in each
-round, for all members of other groups. Members of one group are never compared again, so many copies
-cost little, and at the end every pair of a bucket is connected or was checked.
-
-Members of such buckets mostly share a passage but are not alike. They get a sketch of two bits for each
-of ``REGISTERS`` MinHash registers, and only pairs whose sketches allow the wanted similarity go on to their texts.
-
-Results of each round are written to the checkpoint folder, so lost executors cost one round.
+The best connected id of every bucket is its pivot (the one with the most company over all its buckets: the
+original rather than one of its copies), and the other members are compared with it alone. That settles
+nearly all members. But a text may resemble a copy and not the original. So the members of each bucket that still
+holds several connected groups are put in order by parts of a sketch, which brings those together that agree
+in most, and each meets its next ``NEIGHBOURS`` in ``ORDERS`` such orders. The work grows with the members and not with
+their pairs, and sorting by range splits a very large bucket over many tasks.
+
+The sketch holds two bits for each of ``REGISTERS`` MinHash registers. Members of such buckets mostly share a
+passage but are not alike, so only pairs whose sketches allow the wanted similarity go on to their texts.
 """
 
 from __future__ import annotations
@@ -47,7 +45,7 @@ def shared_buckets(rows: DataFrame) -> DataFrame:
     )
 
 
-MORE = 6
+NEIGHBOURS, ORDERS = 4, 4
 REGISTERS = 256
 _PARTS = [f"_s{i}" for i in range(REGISTERS // 32)]
 
@@ -68,20 +66,46 @@ def _sketched(signatures: Callable[[list[str]], np.ndarray]):
     return run
 
 
-def may_resemble(threshold: float) -> Column:
-    """Whether the sketches in ``_s0, ...`` and ``_p_s0, ...`` allow a similarity of ``threshold``.
+def most_unequal(threshold: float) -> int:
+    """The number of unequal registers in two sketches up to which their texts may have a similarity of ``threshold``.
 
     Unequal registers agree in two bits by chance once in four times. The limit is 3.5 standard deviations
     above what a pair of just that similarity has on average, which one such pair in 4,000 exceeds.
     """
     share = 0.75 * (1 - threshold)
-    limit = REGISTERS * share + 3.5 * (REGISTERS * share * (1 - share)) ** 0.5
-    unequal = F.lit(0)
-    for part in _PARTS:
-        x = F.col(part).bitwiseXOR(F.col(f"_p{part}"))
-        either = x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555))
-        unequal = unequal + F.bit_count(either)
-    return unequal <= int(limit)
+    return int(REGISTERS * share + 3.5 * (REGISTERS * share * (1 - share)) ** 0.5)
+
+
+def _neighbours(limit: int):
+    """Arrow function: rows ``hash, turn, id, group`` and sketch, in order, to pairs of near rows that may be alike.
+
+    Rows belong together if ``hash`` and ``turn`` are equal. The last rows of a batch meet the first of the next one.
+    """
+    columns = ["hash", "turn", "id", "group"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            keys = np.stack([batch[c].to_numpy() for c in columns])
+            sketch = np.stack([batch[c].to_numpy() for c in _PARTS]).view(np.uint64)
+            if last is not None:
+                keys, sketch = np.hstack([last[0], keys]), np.hstack([last[1], sketch])
+            known = 0 if last is None else last[0].shape[1]
+            pairs = []
+            for step in range(1, NEIGHBOURS + 1):
+                near, far = keys[:, :-step], keys[:, step:]
+                meet = (near[:2] == far[:2]).all(axis=0) & (near[3] != far[3])
+                meet[: max(known - step, 0)] = False  # met in the batch before
+                at = np.flatnonzero(meet)
+                x = sketch[:, at] ^ sketch[:, at + step]
+                unequal = np.bitwise_count((x | x >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(axis=0)
+                at = at[unequal <= limit]
+                pairs.append(np.sort(np.stack([keys[2, at], keys[2, at + step]]), axis=0))
+            last = keys[:, -NEIGHBOURS:], sketch[:, -NEIGHBOURS:]
+            pivot, ids = np.unique(np.hstack(pairs), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(pivot)], ["id", "pivot"])
+
+    return run
 
 
 def _checked(features: Callable[[str], Any], similarity: Callable[[Any, Any], float], threshold: float):
@@ -123,42 +147,19 @@ def linked_classes(
     links = linked(met)
     groups = components(links).checkpoint()
     unsettled = met.join(links, ["id", "pivot"], "left_anti").select("hash").distinct()
-    same, by_rank = Window.partitionBy("hash"), Window.partitionBy("hash").orderBy(F.desc("rank"), "id")
     members = members.join(unsettled, "hash", "left_semi").join(groups.withColumnRenamed("root", "group"), "id", "left")
-    members = members.withColumn("group", F.coalesce("group", "id"))
-    members = members.withColumns(
-        {"place": F.row_number().over(by_rank), "home": F.first("group").over(by_rank), "size": F.count("*").over(same), "_low": F.min("group").over(same), "_high": F.max("group").over(same)}
-    )
-    members = members.where("size > 2 AND _low < _high").select("hash", "id", "place", "size", "group", "home").checkpoint()
+    members = members.select("hash", "id", F.coalesce("group", "id").alias("group"))
     sketches = texts.join(members.select("id").distinct(), "id").select("id", "text")
     sketches = sketches.mapInArrow(_sketched(signatures), ", ".join(f"{c} bigint" for c in ["id", *_PARTS]))
-    members = members.join(sketches, "id").checkpoint()
-
-    # ``group`` and ``home`` (the group of the bucket's first pivot) stay as they are; ``merged`` tells what became of them.
-    edges, merged, served, count = None, None, 1, MORE
-    now = members.withColumns({"root": F.col("group"), "_home": F.col("home")})
-    while (now.where("root != _home").agg(F.max("size")).first()[0] or 0) > served:
-        pivots = now.where(F.col("place").between(served + 1, served + count))
-        pivots = pivots.select("hash", *[F.col(c).alias(f"_p{c}") for c in _PARTS], *[F.col(c).alias(f"_p_{c}") for c in ("id", "place", "group", "root")])
-        # One of two groups is not at home. If neither is, the pair meets once: when the better of the two is the pivot.
-        apart = F.expr("root != _p_root AND (_p_root = _home OR place > _p_place)")
-        met = now.where("root != _home").join(pivots, "hash").where(apart & may_resemble(threshold))
-        met = met.select("id", F.col("_p_id").alias("pivot"), "group", "_p_group").distinct().checkpoint()
-        found = met.join(linked(met), ["id", "pivot"]).select(F.col("group").alias("id"), F.col("_p_group").alias("pivot"))
-        found = found.distinct().checkpoint()
-        served, count = served + count, count * MORE
-        if found.isEmpty():
-            continue
-        edges = found if edges is None else edges.unionByName(found)
-        merged = components(edges).checkpoint()
-        now = members.join(merged.select(F.col("id").alias("group"), "root"), "group", "left")
-        now = now.join(merged.select(F.col("id").alias("home"), F.col("root").alias("_home")), "home", "left")
-        now = now.withColumns({"root": F.coalesce("root", "group"), "_home": F.coalesce("_home", "home")}).checkpoint()
-    if merged is None:
-        return groups
-    alone = merged.join(groups, "id", "left_anti").select("id", F.col("id").alias("root"))
-    tops = merged.select(F.col("id").alias("root"), F.col("root").alias("_top"))
-    return groups.unionByName(alone).join(tops, "root", "left").select("id", F.coalesce("_top", "root").alias("root"))
+    # Each bucket starts with another part of the sketch, so that two members get many chances to be close.
+    turns = F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("turn")
+    part = F.pmod(F.col("hash") + F.col("turn"), F.lit(len(_PARTS))).cast("int") + 1
+    placed = members.select("*", turns).join(sketches, "id").withColumn("_first", F.element_at(F.array(*_PARTS), part))
+    placed = placed.select("hash", F.col("turn").cast("bigint").alias("turn"), "_first", "id", "group", *_PARTS)
+    order = ["hash", "turn", "_first", "id"]
+    placed = placed.checkpoint().repartitionByRange(*order).sortWithinPartitions(*order).drop("_first")
+    near = placed.mapInArrow(_neighbours(most_unequal(threshold)), "id bigint, pivot bigint")
+    return components(links.unionByName(linked(near)))
 
 
 def components(links: DataFrame) -> DataFrame:
