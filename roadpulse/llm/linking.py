@@ -4,8 +4,9 @@ The best connected id of every bucket is its pivot (the one with the most compan
 original rather than one of its copies), and the other members are compared with it alone. That settles
 nearly all members. But a text may resemble a copy and not the original. So the members of each bucket that still
 holds several connected groups are put in order by parts of a sketch, which brings those together that agree
-in most, and each meets its next ``NEIGHBOURS`` in ``ORDERS`` such orders. The work grows with the members and not with
-their pairs, and sorting by range splits a very large bucket over many tasks.
+in most, and each meets its next ``NEIGHBOURS``. Buckets differ in the part they start with, so two alike members of
+several buckets get several chances. The work grows with the members and not with their pairs, and sorting by
+range splits a very large bucket over many tasks.
 
 The sketch holds two bits for each of ``REGISTERS`` MinHash registers. Members of such buckets mostly share a
 passage but are not alike, so only pairs whose sketches allow the wanted similarity go on to their texts.
@@ -45,7 +46,7 @@ def shared_buckets(rows: DataFrame) -> DataFrame:
     )
 
 
-NEIGHBOURS, ORDERS = 4, 4
+NEIGHBOURS = 6
 REGISTERS = 256
 _PARTS = [f"_s{i}" for i in range(REGISTERS // 32)]
 
@@ -69,19 +70,19 @@ def _sketched(signatures: Callable[[list[str]], np.ndarray]):
 def most_unequal(threshold: float) -> int:
     """The number of unequal registers in two sketches up to which their texts may have a similarity of ``threshold``.
 
-    Unequal registers agree in two bits by chance once in four times. The limit is 3.5 standard deviations
-    above what a pair of just that similarity has on average, which one such pair in 4,000 exceeds.
+    Unequal registers agree in two bits by chance once in four times. The limit is 2.5 standard deviations
+    above what a pair of just that similarity has on average, which one such pair in 160 exceeds.
     """
     share = 0.75 * (1 - threshold)
-    return int(REGISTERS * share + 3.5 * (REGISTERS * share * (1 - share)) ** 0.5)
+    return int(REGISTERS * share + 2.5 * (REGISTERS * share * (1 - share)) ** 0.5)
 
 
 def _neighbours(limit: int):
-    """Arrow function: rows ``hash, turn, id, group`` and sketch, in order, to pairs of near rows that may be alike.
+    """Arrow function: rows ``hash, id, group`` and sketch, in order, to pairs of near rows that may be alike.
 
-    Rows belong together if ``hash`` and ``turn`` are equal. The last rows of a batch meet the first of the next one.
+    Rows of one ``hash`` belong together. The last rows of a batch meet the first of the next one.
     """
-    columns = ["hash", "turn", "id", "group"]
+    columns = ["hash", "id", "group"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
@@ -94,13 +95,13 @@ def _neighbours(limit: int):
             pairs = []
             for step in range(1, NEIGHBOURS + 1):
                 near, far = keys[:, :-step], keys[:, step:]
-                meet = (near[:2] == far[:2]).all(axis=0) & (near[3] != far[3])
+                meet = (near[0] == far[0]) & (near[2] != far[2])
                 meet[: max(known - step, 0)] = False  # met in the batch before
                 at = np.flatnonzero(meet)
                 x = sketch[:, at] ^ sketch[:, at + step]
                 unequal = np.bitwise_count((x | x >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(axis=0)
                 at = at[unequal <= limit]
-                pairs.append(np.sort(np.stack([keys[2, at], keys[2, at + step]]), axis=0))
+                pairs.append(np.sort(np.stack([keys[1, at], keys[1, at + step]]), axis=0))
             last = keys[:, -NEIGHBOURS:], sketch[:, -NEIGHBOURS:]
             pivot, ids = np.unique(np.hstack(pairs), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(pivot)], ["id", "pivot"])
@@ -151,13 +152,11 @@ def linked_classes(
     members = members.select("hash", "id", F.coalesce("group", "id").alias("group"))
     sketches = texts.join(members.select("id").distinct(), "id").select("id", "text")
     sketches = sketches.mapInArrow(_sketched(signatures), ", ".join(f"{c} bigint" for c in ["id", *_PARTS]))
-    # Each bucket starts with another part of the sketch, so that two members get many chances to be close.
-    turns = F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("turn")
-    part = F.pmod(F.col("hash") + F.col("turn"), F.lit(len(_PARTS))).cast("int") + 1
-    placed = members.select("*", turns).join(sketches, "id").withColumn("_first", F.element_at(F.array(*_PARTS), part))
-    placed = placed.select("hash", F.col("turn").cast("bigint").alias("turn"), "_first", "id", "group", *_PARTS)
-    order = ["hash", "turn", "_first", "id"]
-    placed = placed.checkpoint().repartitionByRange(*order).sortWithinPartitions(*order).drop("_first")
+    # Each bucket starts with another part of the sketch.
+    first = F.element_at(F.array(*_PARTS), F.pmod("hash", F.lit(len(_PARTS))).cast("int") + 1)
+    placed = members.join(sketches, "id").select("hash", first.alias("_first"), "id", "group", *_PARTS).checkpoint()
+    order = ["hash", "_first", "id"]
+    placed = placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("_first")
     near = placed.mapInArrow(_neighbours(most_unequal(threshold)), "id bigint, pivot bigint")
     return components(links.unionByName(linked(near)))
 
