@@ -18,7 +18,7 @@ def prose(rng, n):
 
 def leaks(documents, items):
     def tokens(text):
-        return re.findall(r"[a-zé0-9]+", (text or "").lower())
+        return re.findall(r"[a-zé0-9]+|[一-龥]", (text or "").lower())
 
     found = set()
     for doc, text in documents:
@@ -28,7 +28,7 @@ def leaks(documents, items):
             size = min(13, len(t))
             for shift in range(-len(t), len(d)):
                 equal = [0 <= i + shift < len(d) and d[i + shift] == x for i, x in enumerate(t)]
-                if len(t) >= 9 and max(sum(equal[s : s + size]) for s in range(len(t) - size + 1)) >= 0.8 * size:
+                if t and max(sum(equal[s : s + size]) for s in range(len(t) - size + 1)) >= 0.8 * size:
                     found.add((doc, item))
     return found
 
@@ -36,6 +36,7 @@ def leaks(documents, items):
 def test_leaks_match_a_direct_comparison(spark):
     rng = random.Random(1)
     items = [(i, " ".join(prose(rng, rng.randrange(13, 30)))) for i in range(12)] + [(50, None), (51, "short one"), (52, "")]
+    items += [(60 + n, " ".join(prose(rng, n))) for n in range(1, 13)] + [(80, "".join(chr(0x4E00 + rng.randrange(900)) for _ in range(35)))]
     documents = []
     for i in range(60):
         words = prose(rng, 40)
@@ -45,6 +46,14 @@ def test_leaks_match_a_direct_comparison(spark):
             part[rng.randrange(len(part))] = "changed"
         at = rng.choice([0, 20, 40])
         documents.append((i, ", ".join(words[:at] + [w.upper() for w in part] + words[at:]) if i % 3 else " ".join(words)))
+    for i in range(180):
+        part = items[15 + i % 12][1].split()
+        for place in rng.sample(range(len(part)), min(len(part), i // 12 % 4)):
+            part[place] = "changed"
+        at = rng.randrange(20)
+        words = prose(rng, 20)
+        documents.append((100 + i, " ".join(words[:at] + part + words[at:])))
+    documents += [(300, f"前{items[-1][1]}後 x"), (301, items[-1][1][9:25]), (302, items[-1][1][::-1])]
     documents += [(90, None), (91, ""), (92, items[0][1]), (92, items[0][1])]
     frames = spark.createDataFrame(documents, SCHEMA), spark.createDataFrame(items, "item_id bigint, text string")
     got = {(r.doc_id, r.item_id) for r in find_leaks(*frames).collect()}
