@@ -30,7 +30,8 @@ def repeated_words(tokens: Column) -> Column:
     """Number of words in three-word windows that are found twice or more in ``tokens``.
 
     Sorting numbers made of a window's hash (high bits) and its place (low bits, as many as the text needs)
-    puts equal windows side by side, so the cost is that of one sort.
+    puts equal windows side by side, so the cost is that of one sort. A very long text leaves few bits for the hash,
+    so the windows found are compared once more by another hash.
     """
 
     def covered(found: Column) -> Column:
@@ -52,18 +53,22 @@ def repeated_words(tokens: Column) -> Column:
         low = F.call_function("shiftleft", F.lit(1).cast("bigint"), bits) - 1
         return F.transform(F.filter(keys, twice), lambda k: k.bitwiseAND(low))
 
+    def keys(at: Column, h: Column, bits: Column, seed: int) -> Column:
+        def key(i: Column) -> Column:
+            window = F.xxhash64(F.lit(seed), *[F.get(h, i.cast("int") + k) for k in range(3)])
+            return F.call_function("shiftleft", window, bits) + i
+
+        return F.sort_array(F.transform(at, key))
+
     def counted(w: Column) -> Column:
         bits = F.ceil(F.log2(F.size(w) + F.lit(1.0))).cast("int")
-        hashed = F.transform(w, lambda x: F.xxhash64(x))
-        keys = _bound(
-            hashed,
-            lambda h: F.transform(
-                F.slice(h, 1, F.size(h) - 2),
-                lambda x, i: F.call_function("shiftleft", F.xxhash64(x, F.get(h, i + 1), F.get(h, i + 2)), bits)
-                + i.cast("bigint"),
-            ),
-        )
-        return _bound(F.sort_array(keys), lambda k: covered(places(k, bits)))
+        everywhere = F.sequence(F.lit(0).cast("bigint"), F.size(w).cast("bigint") - 3)
+
+        def of_hashes(h: Column) -> Column:
+            found = _bound(keys(everywhere, h, bits, 1), lambda k: places(k, bits))
+            return _bound(_bound(found, lambda at: keys(at, h, bits, 2)), lambda k: covered(places(k, bits)))
+
+        return _bound(F.transform(w, lambda x: F.xxhash64(x)), of_hashes)
 
     return F.when(F.size(tokens) > 3, _bound(tokens, counted)).otherwise(F.lit(0).cast("bigint"))
 

@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from roadpulse.llm.quality import judge_documents
+from roadpulse.llm.quality import judge_documents, repeated_words, words
 from roadpulse.llm.urls import PATTERN_RULES, SITE_RULES, judge_urls
 
 
@@ -62,6 +62,12 @@ def test_figures_match_direct_counts(spark):
     assert judge_documents(documents.limit(0)).collect() == []
 
 
+def test_millions_of_words(spark):
+    n = 2_000_000
+    text = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(n)), lambda i: F.hex(i)), F.lit("1 2 3 x"))
+    assert spark.range(1).select(repeated_words(words(text)).alias("n")).first().n == 6
+
+
 def test_boilerplate_documents_are_rejected_and_copies_are_not(spark):
     rng = random.Random(7)
 
