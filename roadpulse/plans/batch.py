@@ -14,7 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse import operators as ops
-from roadpulse.operators import audit, congestion, forecast, jams, quality, travel, trips, turns
+from roadpulse.operators import (
+    audit,
+    capacity,
+    congestion,
+    forecast,
+    jams,
+    quality,
+    repair,
+    stops,
+    travel,
+    trip_forecast,
+    trips,
+    turns,
+)
 from roadpulse.functions.buckets import DEFAULT_WIDTH_S
 from roadpulse.functions.codec import encode_position
 from roadpulse.operators.merge import merge_updates
@@ -298,6 +311,26 @@ def stats_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.stats_audit(_raw(spark, data_dir), _step_stats(spark, data_dir))
 
 
+def fundamental_diagram_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed and outflow of every link at each load seen on it."""
+    return capacity.fundamental_diagram(_positions(spark, data_dir))
+
+
+def stats_with_stops_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-step link statistics from the stored raw rows, with the platoons that stand still between them."""
+    return stops.stats_with_stops(_raw(spark, data_dir))
+
+
+def repair_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages with fields that only a lenient reading recovers."""
+    return repair.repair_messages(_messages(spark, data_dir))
+
+
+def trip_time_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip time expected at each departure beside the time the trip took."""
+    return trip_forecast.trip_time_forecast(_positions(spark, data_dir))
+
+
 def compact_stats_table(spark: SparkSession, stored: DataFrame, updates: DataFrame, location: str) -> DataFrame:
     """Fold stored statistics and all their micro-batches into the base of a new table, and read that.
 
