@@ -21,7 +21,8 @@ from roadpulse.workspace import table_path
 WINDOW = 13
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 6, 7, 8))
 #: A run of letters and digits; in scripts written without spaces each letter is a token.
-_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+#: These are Thai, Lao, Burmese, Khmer, kana and Chinese characters; ranges are much faster to test than names of scripts.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 TOKEN = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]+|[\p{{L}}\p{{N}}&&[{_UNSPACED}]]"
 #: Seed tables up to this many rows (about 24 bytes each) are sent to every executor.
 BROADCAST_SEEDS = 1_000_000
