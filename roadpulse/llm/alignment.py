@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -30,7 +31,12 @@ from tokenizers import Tokenizer
 from roadpulse.llm.byte_tokens import byte_letters, words_of
 from roadpulse.workspace import fresh_dir, table_path
 
-CACHED = 300_000
+#: Words kept in memory by each Python worker: about 200 MB.
+CACHED = 500_000
+#: New words that the tokenizers read as one text.
+TOGETHER = 1000
+#: Linked pairs that a worker gathers before it hands on the documents they belong to.
+HANDED_ON = 500_000
 #: Pairs of ids with their counts (16 bytes each) that are sent to every executor; more are joined by a shuffle.
 BROADCAST_PAIRS = 4_000_000
 
@@ -39,12 +45,10 @@ _ALIGNED = "_row bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint,
 
 
 class Aligned(NamedTuple):
-    """The groups of a word: numbers of tokens, groups and links, all groups as text, and its links as ``a << 32 | b``."""
+    """The groups of a word: numbers of tokens, all groups as text, and the links as ``a << 32 | b``."""
 
     n_a: int
     n_b: int
-    n_groups: int
-    n_links: int
     groups: str
     pairs: bytes
 
@@ -61,60 +65,80 @@ class Aligner(dict):
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes.fromhex(_BYTE(p)[1]) if _BYTE(p) else p.replace("▁", " ").encode() for p in pieces]
 
-    def byte_level(self, text: str) -> tuple[list[int], list[int]]:
-        """Ids of the byte-level tokenizer and the byte at which each token ends."""
+    def tokens(self, text: str) -> tuple[list[int], list[int], list[int], list[int]] | None:
+        """Ids of both tokenizers, each followed by the bytes at which its tokens end; None if one of them does not spell out ``text``.
+
+        ``text`` starts with a space, which the second tokenizer puts there itself.
+        """
         found = self.a.encode(text, add_special_tokens=False)
-        ends = [end for _, end in found.offsets]
-        if not text.isascii():
-            ends = _refined([len(text[:end].encode()) for end in ends], [self.a_bytes[i] for i in found.ids])
-        return found.ids, ends
-
-    def pieces(self, word: str) -> tuple[list[int], list[int]]:
-        """Ids of the other tokenizer, which puts the space before the word itself, and the byte at which each token ends."""
-        if not word:
-            return [self.b.piece_to_id("▁")], [1]
-        found = [(p.id, p.end + 1) for p in self.b.encode(word, return_type="proto").pieces]
-        ids, ends = [i for i, _ in found], [end for _, end in found]
-        return ids, _refined(ends, [self.b_bytes[i] for i in ids])
-
-    def __missing__(self, word: str) -> Aligned | None:
-        if len(self) >= CACHED:
-            self.clear()
-        self[word] = found = self.align(word)
-        return found
-
-    def align(self, word: str) -> Aligned | None:
-        text = " " + word
-        (a, a_ends), (b, b_ends) = self.byte_level(text), self.pieces(word)
-        whole = text.encode()
-        if b"".join([self.a_bytes[i] for i in a]) != whole or b"".join([self.b_bytes[i] for i in b]) != whole:
+        a, a_ends = found.ids, [end for _, end in found.offsets]
+        if text == " ":
+            b, b_ends = [self.b.piece_to_id("▁")], [1]
+        else:
+            spans = [(p.id, p.end + 1) for p in self.b.encode(text[1:], return_type="proto").pieces]
+            b, b_ends = [i for i, _ in spans], [end for _, end in spans]
+        a_spelled, b_spelled = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
+        if not b"".join(a_spelled) == b"".join(b_spelled) == text.encode():
             return None
-        cuts = sorted(set(a_ends) & set(b_ends))
-        groups, i, j = [], 0, 0
-        for cut in cuts:
-            p, q = i, j
-            while i < len(a) and a_ends[i] <= cut:
-                i += 1
-            while j < len(b) and b_ends[j] <= cut:
-                j += 1
-            groups.append((a[p:i], b[q:j]))
-        pairs = [x << 32 | y for xs, ys in groups for x in xs for y in ys]
-        shown = ";".join([",".join(map(str, xs)) + "|" + ",".join(map(str, ys)) for xs, ys in groups])
-        return Aligned(len(a), len(b), len(groups), len(pairs), shown, np.array(pairs, np.int64).tobytes())
+        if not text.isascii():  # tokens that share a character are told apart by their own bytes
+            a_ends, b_ends = list(accumulate(map(len, a_spelled))), list(accumulate(map(len, b_spelled)))
+        return a, a_ends, b, b_ends
+
+    def learn(self, words: list[str]) -> None:
+        """Align ``words``, read as one text. If they cannot be told apart there, each is read by itself."""
+        found = self.tokens(" " + " ".join(words))
+        aligned = found and _aligned_words(*found, [len(word.encode()) + 1 for word in words])
+        if aligned:
+            self.update(zip(words, aligned))
+        elif len(words) > 1:
+            for word in words:
+                self.learn([word])
+        else:
+            self[words[0]] = None
 
     def text(self, text: str | None) -> list[Aligned]:
         """The aligned words of a text; none if it is null, empty or not spelled out in full by both tokenizers."""
         if not text:
             return []
         first, *words = words_of(" " + text)
-        found = [self[w] for w in ([first[1:]] if first else []) + words]
+        if first:
+            words.insert(0, first[1:])
+        if len(self) >= CACHED:
+            self.clear()
+        unknown = [word for word in dict.fromkeys(words) if word not in self]
+        together = [word for word in unknown if word and word == word.strip()]
+        for i in range(0, len(together), TOGETHER):
+            self.learn(together[i : i + TOGETHER])
+        for word in unknown:
+            if word not in self:
+                self.learn([word])
+        found = [self[word] for word in words]
         return [] if None in found else found
 
 
-def _refined(ends: list[int], spelled: list[bytes]) -> list[int]:
-    """``ends`` as they are if every token has bytes of its own; inside a shared character, those of the tokens' bytes."""
-    exact = list(accumulate(map(len, spelled)))
-    return ends if ends == exact else exact
+def _aligned_words(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int], sizes: list[int]) -> list[Aligned] | None:
+    """The groups of successive words of ``sizes`` bytes; None if a token reaches from one word into the next."""
+    a_shown, b_shown = list(map(str, a)), list(map(str, b))
+    b_until = dict(zip(b_ends, range(1, len(b) + 1)))
+    stops = accumulate(sizes)
+    stop = next(stops)
+    words, groups, pairs = [], [], []
+    i = j = a_first = b_first = 0
+    for p, end in enumerate(a_ends, 1):
+        q = b_until.get(end)
+        if q:
+            if p == i + 1 and q == j + 1:
+                groups.append(a_shown[i] + "|" + b_shown[j])
+                pairs.append(a[i] << 32 | b[j])
+            else:
+                groups.append(",".join(a_shown[i:p]) + "|" + ",".join(b_shown[j:q]))
+                pairs += [x << 32 | y for x in a[i:p] for y in b[j:q]]
+            i, j = p, q
+            if end == stop:
+                words.append(Aligned(p - a_first, q - b_first, ";".join(groups), array("q", pairs).tobytes()))
+                groups, pairs, a_first, b_first = [], [], p, q
+                stop = next(stops, 0)
+    return words if len(words) == len(sizes) else None
 
 
 @lru_cache(maxsize=1)
@@ -134,14 +158,21 @@ def align_tokens(documents: DataFrame, byte_tokenizer: str, piece_model: str) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(byte_tokenizer, piece_model)
         for batch in batches:
-            for i, text in enumerate(batch["text"]):
+            found, held, begin = [], 0, 0
+            for i, text in enumerate(batch["text"], 1):
                 words = aligner.text(text.as_py())
                 pairs, times = np.unique(np.frombuffer(b"".join([w.pairs for w in words]), np.int64), return_counts=True)
-                sums = [[sum([w[k] for w in words])] for k in range(4)]
-                lists = [pa.ListArray.from_arrays(pa.array([0, len(pairs)], pa.int32()), pa.array(x, kind)) for x, kind in ((pairs, pa.int64()), (times, pa.int32()))]
-                columns = [batch["_row"].slice(i, 1), batch["doc_id"].slice(i, 1), *[pa.array(s, pa.int64()) for s in sums]]
-                shown = pa.array([";".join([w.groups for w in words])])
-                yield pa.RecordBatch.from_arrays([*columns, shown, *lists], names)
+                groups = ";".join([w.groups for w in words])
+                n_groups = groups.count(";") + 1 if groups else 0
+                found.append((sum([w.n_a for w in words]), sum([w.n_b for w in words]), n_groups, int(times.sum()), groups, pairs, times))
+                held += len(pairs)
+                if held > HANDED_ON or i == len(batch):
+                    *plain, pairs, times = zip(*found)
+                    starts = pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32())
+                    lists = [pa.ListArray.from_arrays(starts, pa.array(np.concatenate(x), kind)) for x, kind in ((pairs, pa.int64()), (times, pa.int32()))]
+                    given = batch.slice(begin, i - begin)
+                    yield pa.RecordBatch.from_arrays([given["_row"], given["doc_id"], *map(pa.array, plain), *lists], names)
+                    found, held, begin = [], 0, i
 
     names = [column.split()[0] for column in _ALIGNED.split(", ")]
     rows = documents.select(F.monotonically_increasing_id().alias("_row"), F.col("doc_id").cast("bigint").alias("doc_id"), "text")
