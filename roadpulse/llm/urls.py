@@ -1,6 +1,6 @@
 """URL rules, looked up by their rarest literal token.
 
-Rules are patterns with the literal tokens that any fitting URL must hold. Each rule is filed
+The text of a rule shows which tokens any fitting URL must hold. Each rule is filed
 under the one of its tokens that the fewest URLs hold. The tokens of a URL fetch the rules filed under
 them, and only those run their regular expression, so the cost follows the matches and not the number of rules.
 """
@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from roadpulse.workspace import table_path
 
-_TOKENS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SIGNS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_TOKENS = rf"[^{_SIGNS}]+"
+#: Tokens that a rule names in full: no wildcard beside them, and a sign after them.
+_WHOLE = re.compile(rf"(?<![^{_SIGNS}])(?<!\*)[^{_SIGNS}]+(?=[{_SIGNS}])(?!\*)").findall
 
 
 @dataclass(frozen=True)
@@ -29,9 +32,11 @@ class SiteRule:
 
 @dataclass(frozen=True)
 class PatternRule:
-    """A regular expression on host and path, and a token that every URL it fits must hold."""
+    """``pattern`` is like a site, with ``*`` for any text (in the host: up to its end) and ``^`` for the edge of a word.
+
+    It must name a whole word, as in ``shop.*/sale/`` or ``*^casino^*/``, but not ``*casino*/``.
+    """
 
-    token: str
     pattern: str
     verdict: str = "block"
 
@@ -46,7 +51,7 @@ SITE_RULES = (
 
 #: Words in a host name that mark shops for pills, link farms, gambling and adult pages.
 PATTERN_RULES = tuple(
-    PatternRule(word, rf"^[^/]*(^|[.-]){word}([.-][^/]*)?(/|$)")
+    PatternRule(f"*^{word}^*/")
     for word in ("adult", "bet", "casino", "escort", "lottery", "pills", "poker", "porn", "sex", "spam", "viagra", "xxx")
 )
 
@@ -64,20 +69,37 @@ def _tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.concat(host, path), F.lit(_TOKENS), F.lit(0)))
 
 
+def _regex(rule: str) -> str:
+    """Regular expression of a pattern on host and path."""
+    host, slash, path = rule.partition("/")
+    edge = rf"(?:(?<![^{_SIGNS}])|(?![^{_SIGNS}]))"
+
+    def part(text: str, anything: str) -> str:
+        return "".join({"*": anything, "^": edge}.get(c) or re.escape(c) for c in text)
+
+    # A pattern for whole hosts also fits addresses without a path.
+    end = "(?:/|$)" if slash and not path else slash
+    return rf"(?s)^(?:[^/]*\.)?{part(host, '[^/]*')}{end}{part(path, '.*')}"
+
+
+def _filed(rule: str, kind: str, verdict: str, regex: str) -> list[tuple[str, str, str, str, str]]:
+    """One row for each token under which a rule may be filed."""
+    tokens = sorted(set(_WHOLE(rule)))
+    if not tokens:
+        raise ValueError(f"the rule {rule!r} names no whole word")
+    return [(rule, kind, verdict, regex, token) for token in tokens]
+
+
 def judge_urls(pages: DataFrame, sites: Sequence[SiteRule] = SITE_RULES, patterns: Sequence[PatternRule] = PATTERN_RULES) -> DataFrame:
     """``pages`` (with ``url``) plus ``host``, ``path``, ``rule``, ``verdict`` and ``pattern``.
 
     Of the fitting site rules the longest decides and is named in ``rule``. Without one, a fitting pattern
     rule decides and is named in ``pattern`` (of several, the last in order of text). Everything
-    else is allowed, null and broken URLs too. Input columns with these five names are replaced.
+    else is allowed, null and broken URLs too. A rule that names no whole word raises an error. Input columns with these five names are replaced.
     """
     spark = pages.sparkSession
-    rows = [
-        (r.site, "site", r.verdict, rf"^([^/]*\.)?{re.escape(r.site)}", token)
-        for r in sites
-        for token in set(re.findall(r"[^\W_]+", r.site.rsplit("/", 1)[0]))
-    ]
-    rows += [(r.pattern, "pattern", r.verdict, r.pattern, r.token) for r in patterns]
+    rows = [row for r in sites for row in _filed(r.site, "site", r.verdict, rf"^([^/]*\.)?{re.escape(r.site)}")]
+    rows += [row for r in patterns for row in _filed(r.pattern, "pattern", r.verdict, _regex(r.pattern))]
     rules = spark.createDataFrame(rows, "name string, kind string, verdict string, regex string, token string")
     host, path = host_and_path(F.col("url"))
     names = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict", "pattern", "_rules")]

@@ -3,11 +3,13 @@
 import random
 import re
 from collections import Counter
+from fnmatch import fnmatchcase
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.llm.quality import judge_documents, repeated_words, words
-from roadpulse.llm.urls import PATTERN_RULES, SITE_RULES, judge_urls
+from roadpulse.llm.urls import PATTERN_RULES, SITE_RULES, PatternRule, judge_urls
 
 
 def verdict(url):
@@ -24,7 +26,8 @@ def verdict(url):
             fits.append((len(r.site), r.site, r.verdict))
     if fits:
         return host, path, max(fits)[1], max(fits)[2]
-    return host, path, None, "block" if any(re.search(p.pattern, host + path) for p in PATTERN_RULES) else "allow"
+    marked = {f"*^{word}^*/" for word in re.findall(r"[^\W_]+", host)} & {p.pattern for p in PATTERN_RULES}
+    return host, path, None, "block" if marked else "allow"
 
 
 def test_urls_match_a_loop_over_all_rules(spark):
@@ -37,6 +40,37 @@ def test_urls_match_a_loop_over_all_rules(spark):
     assert judge_urls(pages.limit(0)).collect() == []
 
 
+def test_thousands_of_patterns_match_a_loop_over_all(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcé1", k=3)) for _ in range(60)]
+    shapes = ["{}.{}/", "{}-*.{}/", "*.{}/{}/", "{}.*/{}", "*{}.{}/*/{}/", "{}.{}/*.{}/"]
+    patterns = {rng.choice(shapes).format(*rng.choices(words, k=3)): rng.choice(["block", "allow"]) for _ in range(10_000)}
+    urls = []
+    for _ in range(150):
+        a, b, c, d = rng.choices(words, k=4)
+        urls += [f"{a}.{b}", f"{a}-{c}.{b}/{d}/", f"x.{a}.{b}/{c}/{d}/x", f"{a}.{b}/{c}.{d}/"]
+
+    def fitting(url):
+        host, slash, path = url.partition("/")
+        names = [host.split(".", i)[i] for i in range(host.count(".") + 1)]
+        for pattern in patterns:
+            site, _, start = pattern.partition("/")
+            if any(fnmatchcase(name, site) for name in names) and (not start or slash and fnmatchcase(path, start + "*")):
+                yield pattern
+
+    expected = [max(fitting(url), default=None) for url in urls]
+    pages = spark.createDataFrame([(i, "http://" + url) for i, url in enumerate(urls)], "page_id bigint, url string")
+    got = judge_urls(pages, (), [PatternRule(*item) for item in patterns.items()]).collect()
+    assert {r.page_id: (r.pattern, r.verdict) for r in got} == {i: (p, patterns.get(p, "allow")) for i, p in enumerate(expected)}
+    assert 50 < sum(p is not None for p in expected) < len(urls)
+
+
+def test_patterns_must_name_a_whole_word(spark):
+    pages = spark.createDataFrame([(1, "http://a.b/")], "page_id bigint, url string")
+    with pytest.raises(ValueError, match="no whole word"):
+        judge_urls(pages, (), [PatternRule("*casino*/")])
+
+
 def figures(text):
     w = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = Counter(zip(w, w[1:], w[2:]))
