@@ -1,9 +1,10 @@
 """Stream jobs that catch up with a topic archived as one finished table.
 
-These jobs first lay the archive out as a landing folder that grows file by file -- one file set
-per topic partition, written one after another, so a file stream sees successive arrivals and groups
-span micro-batches -- and then run the library's stream jobs over it with catch-up triggers,
-reading the stored results back.
+These jobs first lay the archive out as a landing folder that grows arrival by arrival -- one file set
+per topic partition, written one after another, so groups span micro-batches -- and then run the
+library's stream jobs over it with catch-up triggers, reading the stored results back. A micro-batch
+takes as many files as the largest arrival has: a larger archive makes larger micro-batches and not more of
+them, each of which would read and write state and rewrite complete results.
 The per-record outputs stop after all but the last arrival and resume from their checkpoint.
 """
 
@@ -23,6 +24,7 @@ from roadpulse.schemas import (
     WINDOW_KEYS,
     WINDOW_STATS_SCHEMA,
 )
+from roadpulse.sinks.files import names_in
 from roadpulse.sinks.tables import read_appended, read_last_batch, read_upserted
 from roadpulse.sources.messages import message_stream, read_messages
 from roadpulse.streaming.job import JobLayout, await_outputs, job_summary, start_outputs, stored_status
@@ -62,7 +64,9 @@ def _work(spark: SparkSession) -> dict[str, str]:
 
 
 def _stream(spark: SparkSession, landing: str) -> DataFrame:
-    return message_stream(spark, landing, max_files_per_trigger=1)
+    arrivals = [names_in(spark, f"{landing}/{name}") for name in names_in(spark, landing)]
+    files = max([sum(n.endswith(".parquet") for n in names) for names in arrivals], default=1)
+    return message_stream(spark, landing, max_files_per_trigger=files)
 
 
 def _landed(spark: SparkSession, data_dir: str) -> dict[str, str]:
