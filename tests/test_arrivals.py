@@ -9,6 +9,7 @@ from roadpulse.sinks.files import names_in
 #: Each job with the folder of a checkpoint and the micro-batches it needs for two topic partitions.
 JOBS = [
     (streams.stream_batch_status_job, "job/checkpoints/stats", 2),
+    (streams.traffic_stream_job_job, "job/checkpoints/console", 2),
 ]
 
 
