@@ -10,6 +10,7 @@ from roadpulse.sinks.files import names_in
 JOBS = [
     (streams.stream_batch_status_job, "job/checkpoints/stats", 2),
     (streams.traffic_stream_job_job, "job/checkpoints/console", 2),
+    (streams.stream_stats_complete_job, "checkpoint", 2),
 ]
 
 
