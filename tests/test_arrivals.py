@@ -11,6 +11,7 @@ JOBS = [
     (streams.stream_batch_status_job, "job/checkpoints/stats", 2),
     (streams.traffic_stream_job_job, "job/checkpoints/console", 2),
     (streams.stream_stats_complete_job, "checkpoint", 2),
+    (streams.stream_link_stats_job, "checkpoint", 2),
 ]
 
 
