@@ -12,6 +12,7 @@ JOBS = [
     (streams.traffic_stream_job_job, "job/checkpoints/console", 2),
     (streams.stream_stats_complete_job, "checkpoint", 2),
     (streams.stream_link_stats_job, "checkpoint", 2),
+    (streams.stream_window_stats_job, "checkpoint", 2),
 ]
 
 
