@@ -13,6 +13,8 @@ JOBS = [
     (streams.stream_stats_complete_job, "checkpoint", 2),
     (streams.stream_link_stats_job, "checkpoint", 2),
     (streams.stream_window_stats_job, "checkpoint", 2),
+    # The last one has no rows: it closes buckets.
+    (streams.stream_window_stats_watermarked_job, "checkpoint", 3),
 ]
 
 
