@@ -15,6 +15,7 @@ JOBS = [
     (streams.stream_window_stats_job, "checkpoint", 2),
     # The last one has no rows: it closes buckets.
     (streams.stream_window_stats_watermarked_job, "checkpoint", 3),
+    (streams.stream_platoon_positions_job, "checkpoint", 2),
 ]
 
 
