@@ -16,6 +16,7 @@ JOBS = [
     # The last one has no rows: it closes buckets.
     (streams.stream_window_stats_watermarked_job, "checkpoint", 3),
     (streams.stream_platoon_positions_job, "checkpoint", 2),
+    (streams.stream_raw_ingest_job, "checkpoint", 2),
 ]
 
 
