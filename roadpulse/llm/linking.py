@@ -2,11 +2,10 @@
 
 The best connected id of every bucket is its pivot (the one with the most company over all its buckets: the
 original rather than one of its copies), and the other members are compared with it alone. That settles
-nearly all members. But a text may resemble a copy and not the original. So the members of each bucket that still
-holds several connected groups are put in order by parts of a sketch, which brings those together that agree
-in most, and each meets its next ``NEIGHBOURS``. Buckets differ in the part they start with, so two alike members of
-several buckets get several chances. The work grows with the members and not with their pairs, and sorting by
-range splits a very large bucket over many tasks.
+nearly all members. But a text may resemble a copy and not the original. So in buckets that still hold several
+connected groups, every member meets every member of another group by their sketches. First only the closest
+one of each goes on to an exact check, which joins most groups; then all pairs between the groups that are left do.
+Large buckets are cut into blocks, and each pair of blocks is a piece of work of its own, so no task holds a whole bucket.
 
 The sketch holds two bits for each of ``REGISTERS`` MinHash registers. Members of such buckets mostly share a
 passage but are not alike, so only pairs whose sketches allow the wanted similarity go on to their texts.
@@ -46,7 +45,10 @@ def shared_buckets(rows: DataFrame) -> DataFrame:
     )
 
 
-NEIGHBOURS = 6
+#: Members of a bucket in one block.
+BLOCK = 4000
+#: Characters of texts whose features a task keeps, as members of a large bucket meet again and again.
+KEPT_CHARS = 1 << 22
 REGISTERS = 256
 _PARTS = [f"_s{i}" for i in range(REGISTERS // 32)]
 
@@ -70,48 +72,98 @@ def _sketched(signatures: Callable[[list[str]], np.ndarray]):
 def most_unequal(threshold: float) -> int:
     """The number of unequal registers in two sketches up to which their texts may have a similarity of ``threshold``.
 
-    Unequal registers agree in two bits by chance once in four times. The limit is 2.5 standard deviations
-    above what a pair of just that similarity has on average, which one such pair in 160 exceeds.
+    Unequal registers agree in two bits by chance once in four times. The limit is 4 standard deviations
+    above what a pair of just that similarity has on average, which about one such pair in 10,000 exceeds.
     """
     share = 0.75 * (1 - threshold)
-    return int(REGISTERS * share + 2.5 * (REGISTERS * share * (1 - share)) ** 0.5)
+    return int(REGISTERS * share + 4 * (REGISTERS * share * (1 - share)) ** 0.5)
 
 
-def _neighbours(limit: int):
-    """Arrow function: rows ``hash, id, group`` and sketch, in order, to pairs of near rows that may be alike.
+def _close_pairs(keys: np.ndarray, sketch: np.ndarray, limit: int, closest: bool) -> np.ndarray:
+    """Pairs of ids in one cell and different groups whose sketches differ in up to ``limit`` registers, and in how many.
 
-    Rows of one ``hash`` belong together. The last rows of a batch meet the first of the next one.
+    ``keys`` has the rows of ``_CELL`` and ``_MEMBER`` and is in order of cells. With ``closest``, each
+    member comes first in one pair at most, that with its closest partner in the cell.
     """
-    columns = ["hash", "id", "group"]
+    (_, row, column), (block, ids, group) = keys[:3], keys[3:]
+    new = np.flatnonzero(np.r_[True, (keys[:3, 1:] != keys[:3, :-1]).any(axis=0)])
+    sizes = np.diff(np.append(new, len(ids)))
+    ends = np.repeat(new + sizes, sizes)
+    best = np.full(len(ids), np.iinfo(np.int64).max)
+    pairs = [np.empty((3, 0), np.int64)]
+    left = np.arange(len(ids))
+    for step in range(1, int(sizes.max(initial=0))):
+        left = left[left + step < ends[left]]
+        # Members of one block meet in the cell of that block alone.
+        meet = (group[left] != group[left + step]) & ((block[left] != block[left + step]) | (row[left] == column[left]))
+        near = left[meet]
+        x = sketch[:, near] ^ sketch[:, near + step]
+        unequal = np.bitwise_count((x | x >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(axis=0, dtype=np.int64)
+        near, unequal = near[unequal <= limit], unequal[unequal <= limit]
+        if closest:
+            best[near] = np.minimum(best[near], unequal << 32 | near + step)
+            best[near + step] = np.minimum(best[near + step], unequal << 32 | near)
+        else:
+            pairs.append(np.stack([ids[near], ids[near + step], unequal]))
+    if closest:
+        found = np.flatnonzero(best < np.iinfo(np.int64).max)
+        pairs.append(np.stack([ids[found], ids[best[found] & 0xFFFFFFFF], best[found] >> 32]))
+    return np.hstack(pairs)
+
+
+_CELL, _MEMBER = ["hash", "row", "column"], ["block", "id", "group"]
+
+
+def _met_in_cells(limit: int, closest: bool):
+    """Arrow function: members with their sketches, in order of cells, to pairs that may be alike."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+        keys, sketch = np.empty((6, 0), np.int64), np.empty((len(_PARTS), 0), np.uint64)
+
+        def pairs(until: int) -> pa.RecordBatch:
+            found = _close_pairs(keys[:, :until], sketch[:, :until], limit, closest)
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["id", "pivot", "unequal"])
+
         for batch in batches:
-            keys = np.stack([batch[c].to_numpy() for c in columns])
-            sketch = np.stack([batch[c].to_numpy() for c in _PARTS]).view(np.uint64)
-            if last is not None:
-                keys, sketch = np.hstack([last[0], keys]), np.hstack([last[1], sketch])
-            known = 0 if last is None else last[0].shape[1]
-            pairs = []
-            for step in range(1, NEIGHBOURS + 1):
-                near, far = keys[:, :-step], keys[:, step:]
-                meet = (near[0] == far[0]) & (near[2] != far[2])
-                meet[: max(known - step, 0)] = False  # met in the batch before
-                at = np.flatnonzero(meet)
-                x = sketch[:, at] ^ sketch[:, at + step]
-                unequal = np.bitwise_count((x | x >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(axis=0)
-                at = at[unequal <= limit]
-                pairs.append(np.sort(np.stack([keys[1, at], keys[1, at + step]]), axis=0))
-            last = keys[:, -NEIGHBOURS:], sketch[:, -NEIGHBOURS:]
-            pivot, ids = np.unique(np.hstack(pairs), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(pivot)], ["id", "pivot"])
+            keys = np.hstack([keys, np.stack([batch[c].to_numpy() for c in _CELL + _MEMBER])])
+            sketch = np.hstack([sketch, np.stack([batch[c].to_numpy() for c in _PARTS]).view(np.uint64)])
+            # The last cell may go on in the next batch.
+            changes = np.flatnonzero((keys[:3, 1:] != keys[:3, :-1]).any(axis=0))
+            if len(changes):
+                until = int(changes[-1]) + 1
+                yield pairs(until)
+                keys, sketch = keys[:, until:], sketch[:, until:]
+        if keys.shape[1]:
+            yield pairs(keys.shape[1])
 
     return run
 
 
+def _in_cells(members: DataFrame) -> DataFrame:
+    """``hash, id, group`` of the buckets with several groups, once for each cell: a pair of blocks of a bucket."""
+    sizes = members.groupBy("hash").agg(F.min("group").alias("_low"), F.max("group").alias("_high"), F.count("*").alias("_n"))
+    blocks = sizes.where("_low < _high").select("hash", F.ceil(F.col("_n") / BLOCK).alias("_blocks"))
+    placed = members.join(blocks, "hash").withColumn("block", F.pmod(F.xxhash64("id"), F.col("_blocks")))
+    placed = placed.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1)))
+    return placed.select("hash", F.least("block", "_other").alias("row"), F.greatest("block", "_other").alias("column"), *_MEMBER)
+
+
 def _checked(features: Callable[[str], Any], similarity: Callable[[Any, Any], float], threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of = lru_cache(maxsize=64)(features)  # pairs of one pivot follow each other
+        recent = lru_cache(maxsize=64)(features)
+        kept: dict[str, Any] = {}
+        room = KEPT_CHARS
+
+        def of(text: str) -> Any:
+            nonlocal room
+            found = kept.get(text)
+            if found is None:
+                found = recent(text)
+                if len(text) <= room:
+                    kept[text] = found
+                    room -= len(text)
+            return found
+
         for batch in batches:
             pairs = zip(batch["text"].to_pylist(), batch["pivot_text"].to_pylist())
             alike = [bool(similarity(of(a), of(b)) >= threshold) for a, b in pairs]
@@ -146,19 +198,21 @@ def linked_classes(
     best = members.groupBy("hash").agg(F.min(F.struct(-F.col("rank"), "id")).alias("_best"))
     met = members.join(best.select("hash", F.col("_best.id").alias("pivot")), "hash").where("id != pivot").checkpoint()
     links = linked(met)
-    groups = components(links).checkpoint()
     unsettled = met.join(links, ["id", "pivot"], "left_anti").select("hash").distinct()
-    members = members.join(unsettled, "hash", "left_semi").join(groups.withColumnRenamed("root", "group"), "id", "left")
-    members = members.select("hash", "id", F.coalesce("group", "id").alias("group"))
+    members = members.join(unsettled, "hash", "left_semi").select("hash", "id").checkpoint()
     sketches = texts.join(members.select("id").distinct(), "id").select("id", "text")
-    sketches = sketches.mapInArrow(_sketched(signatures), ", ".join(f"{c} bigint" for c in ["id", *_PARTS]))
-    # Each bucket starts with another part of the sketch.
-    first = F.element_at(F.array(*_PARTS), F.pmod("hash", F.lit(len(_PARTS))).cast("int") + 1)
-    placed = members.join(sketches, "id").select("hash", first.alias("_first"), "id", "group", *_PARTS).checkpoint()
-    order = ["hash", "_first", "id"]
-    placed = placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("_first")
-    near = placed.mapInArrow(_neighbours(most_unequal(threshold)), "id bigint, pivot bigint")
-    return components(links.unionByName(linked(near)))
+    sketches = sketches.mapInArrow(_sketched(signatures), ", ".join(f"{c} bigint" for c in ["id", *_PARTS])).checkpoint()
+    for closest in (True, False):
+        groups = components(links).withColumnRenamed("root", "group")
+        grouped = members.join(groups, "id", "left").select("hash", "id", F.coalesce("group", "id").alias("group")).checkpoint()
+        cells = _in_cells(grouped).join(sketches, "id").repartition(*_CELL).sortWithinPartitions(*_CELL)
+        cells = cells.select(*_CELL, *_MEMBER, *_PARTS)
+        near = cells.mapInArrow(_met_in_cells(most_unequal(threshold), closest), "id bigint, pivot bigint, unequal bigint")
+        if closest:
+            near = near.groupBy("id").agg(F.min_by("pivot", F.struct("unequal", "pivot")).alias("pivot"))
+        near = near.select(F.greatest("id", "pivot").alias("id"), F.least("id", "pivot").alias("pivot"))
+        links = links.unionByName(linked(near))
+    return components(links)
 
 
 def components(links: DataFrame) -> DataFrame:

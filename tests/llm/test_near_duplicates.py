@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from roadpulse.llm.linking import components
+from roadpulse.llm.linking import _close_pairs, components
 from roadpulse.llm.near_duplicates import near_duplicate_classes
 from roadpulse.llm.signatures import bag_signatures
 
@@ -122,5 +122,15 @@ def test_thousands_of_near_copies_and_their_copies_are_found(spark):
     found = dict(near_duplicate_classes(rows).select("doc_id", "class_id").collect())
     joined = [found[i] == 0 for i in range(len(texts))]
     assert all(joined[:3001])
-    assert sum(joined[3001:3301]) >= 270
+    assert sum(joined[3001:3301]) >= 299
     assert [found[i] for i in range(3301, 3801)] == list(range(3301, 3801))
+
+
+def test_every_pair_of_blocks_meets_once():
+    rng = np.random.default_rng(6)
+    ids, block = np.arange(60), rng.integers(0, 3, 60)
+    cells = [(row, column) for row in range(3) for column in range(row, 3)]
+    rows = [(0, *cell, block[i], i, i // 2) for cell in cells for i in ids if block[i] in cell]
+    keys = np.array(rows, np.int64).T
+    pairs = _close_pairs(keys, np.zeros((8, len(rows)), np.uint64), 0, closest=False)
+    assert sorted(tuple(sorted(p)) for p in zip(*pairs[:2].tolist())) == [(i, j) for i in range(60) for j in range(i + 1, 60) if i // 2 != j // 2]
