@@ -60,3 +60,18 @@ def test_empty_table_and_clashing_columns(spark):
     assert [r.asDict() for r in drop_repeated_lines(rows).collect()] == [
         {"doc_id": 1, "text": "a b", "node": 5, "n_lines": 1, "n_dropped": 0}
     ]
+
+
+def test_copies_of_copies_are_dropped_from_large_groups(spark):
+    rng = random.Random(8)
+
+    def edited(line, places):
+        return "".join(rng.choice("0123456789") if i in places else c for i, c in enumerate(line))
+
+    original = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(200)).strip()
+    copies = [edited(original, rng.sample(range(10, 190), 2)) for _ in range(1500)]
+    # Each resembles the copy it was made from, but not the original.
+    further = [edited(copy, [40, 90, 140]) for copy in copies[:150]]
+    rows = spark.createDataFrame(list(enumerate([original, *copies, *further])), SCHEMA).repartition(8)
+    kept = drop_repeated_lines(rows).where("n_dropped = 0").select("doc_id").collect()
+    assert len(kept) <= 3 and (0,) in kept
