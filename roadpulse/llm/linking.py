@@ -3,8 +3,9 @@
 The best connected id of every bucket is its pivot (the one with the most company over all its buckets: the
 original rather than one of its copies), and the other members are compared with it alone. That settles
 nearly all members. But a text may resemble a copy and not the original. So in buckets that still hold several
-connected groups, every member meets every member of another group by their sketches. First only the closest
-one of each goes on to an exact check, which joins most groups; then all pairs between the groups that are left do.
+connected groups, every member meets every member of another group by their sketches. Those that may be alike to one
+go on with their texts and are compared exactly, until no two groups with a link between them are left. Pairs exist only
+inside a task; what moves between tasks are members and the links that join groups, never more links than members.
 Large buckets are cut into blocks, and each pair of blocks is a piece of work of its own, so no task holds a whole bucket.
 
 The sketch holds two bits for each of ``REGISTERS`` MinHash registers. Members of such buckets mostly share a
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import combinations_with_replacement
 from typing import Any
 
 import numpy as np
@@ -46,7 +48,9 @@ def shared_buckets(rows: DataFrame) -> DataFrame:
 
 
 #: Members of a bucket in one block.
-BLOCK = 4000
+BLOCK = 2000
+#: Members of a cell whose pairs with as many others are held at once.
+PART = 500
 #: Characters of texts whose features a task keeps, as members of a large bucket meet again and again.
 KEPT_CHARS = 1 << 22
 REGISTERS = 256
@@ -114,27 +118,43 @@ def _close_pairs(keys: np.ndarray, sketch: np.ndarray, limit: int, closest: bool
 _CELL, _MEMBER = ["hash", "row", "column"], ["block", "id", "group"]
 
 
-def _met_in_cells(limit: int, closest: bool):
-    """Arrow function: members with their sketches, in order of cells, to pairs that may be alike."""
+def _whole_cells(batches: Iterator[pa.RecordBatch], cell: list[str]) -> Iterator[pa.Table]:
+    """The rows, which come in order of ``cell``, in tables that end where a cell ends."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if rest is None else pa.concat_tables([rest, table])
+        keys = np.stack([table[c].to_numpy() for c in cell])
+        changes = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0))
+        until = int(changes[-1]) + 1 if len(changes) else 0
+        if until:
+            yield table.slice(0, until)
+        rest = table.slice(until)
+    if rest is not None and len(rest):
+        yield rest
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, sketch = np.empty((6, 0), np.int64), np.empty((len(_PARTS), 0), np.uint64)
 
-        def pairs(until: int) -> pa.RecordBatch:
-            found = _close_pairs(keys[:, :until], sketch[:, :until], limit, closest)
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["id", "pivot", "unequal"])
+def _sketches_in(table: pa.Table) -> np.ndarray:
+    return np.stack([table[c].to_numpy() for c in _PARTS]).view(np.uint64)
 
-        for batch in batches:
-            keys = np.hstack([keys, np.stack([batch[c].to_numpy() for c in _CELL + _MEMBER])])
-            sketch = np.hstack([sketch, np.stack([batch[c].to_numpy() for c in _PARTS]).view(np.uint64)])
-            # The last cell may go on in the next batch.
-            changes = np.flatnonzero((keys[:3, 1:] != keys[:3, :-1]).any(axis=0))
-            if len(changes):
-                until = int(changes[-1]) + 1
-                yield pairs(until)
-                keys, sketch = keys[:, until:], sketch[:, until:]
-        if keys.shape[1]:
-            yield pairs(keys.shape[1])
+
+def _near_members(limit: int):
+    """Arrow function: members with their sketches, in order of cells, to those that may be alike to another group.
+
+    What is left of a cell is named by its members, so equal remainders of several buckets are one.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_cells(batches, _CELL):
+            keys = np.stack([table[c].to_numpy() for c in _CELL + _MEMBER])
+            ids, keys[4] = keys[4].copy(), np.arange(len(table))
+            near = _close_pairs(keys, _sketches_in(table), limit, closest=True)[0]
+            if len(near):
+                cells = keys[:3, near]
+                firsts = np.flatnonzero(np.r_[True, (cells[:, 1:] != cells[:, :-1]).any(axis=0)])
+                names = np.add.reduceat(mix(ids[near].view(np.uint64)), firsts).view(np.int64)
+                columns = [np.repeat(names, np.diff(np.append(firsts, len(near)))), ids[near], keys[5, near]]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["cell", "id", "group"])
 
     return run
 
@@ -148,22 +168,30 @@ def _in_cells(members: DataFrame) -> DataFrame:
     return placed.select("hash", F.least("block", "_other").alias("row"), F.greatest("block", "_other").alias("column"), *_MEMBER)
 
 
+def _kept(features: Callable[[str], Any]) -> Callable[[str], Any]:
+    """``features`` that remembers its results for the first ``KEPT_CHARS`` characters and for the latest texts."""
+    recent = lru_cache(maxsize=64)(features)
+    kept: dict[str, Any] = {}
+    room = KEPT_CHARS
+
+    def of(text: str) -> Any:
+        nonlocal room
+        found = kept.get(text)
+        if found is None:
+            found = recent(text)
+            if len(text) <= room:
+                kept[text] = found
+                room -= len(text)
+        return found
+
+    return of
+
+
 def _checked(features: Callable[[str], Any], similarity: Callable[[Any, Any], float], threshold: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        recent = lru_cache(maxsize=64)(features)
-        kept: dict[str, Any] = {}
-        room = KEPT_CHARS
-
-        def of(text: str) -> Any:
-            nonlocal room
-            found = kept.get(text)
-            if found is None:
-                found = recent(text)
-                if len(text) <= room:
-                    kept[text] = found
-                    room -= len(text)
-            return found
+    """Arrow function: pairs with their texts to the pairs that are alike."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of = lru_cache(maxsize=64)(features)
         for batch in batches:
             pairs = zip(batch["text"].to_pylist(), batch["pivot_text"].to_pylist())
             alike = [bool(similarity(of(a), of(b)) >= threshold) for a, b in pairs]
@@ -172,6 +200,48 @@ def _checked(features: Callable[[str], Any], similarity: Callable[[Any, Any], fl
     return run
 
 
+def _joined_groups(features: Callable[[str], Any], similarity: Callable[[Any, Any], float], threshold: float):
+    """Arrow function: members with sketches and texts, in order of cells, to the links that join their groups.
+
+    All pairs between different groups are compared, the closest ones first. Groups that are joined already need
+    no further link, so there are fewer links than members, however many pairs are alike.
+    """
+    limit = most_unequal(threshold)
+
+    def links_in(table: pa.Table) -> Iterator[tuple[int, int]]:
+        cell, ids, group = (table[c].to_numpy() for c in ("cell", "id", "group"))
+        sketch, texts, of = _sketches_in(table), table["text"].to_pylist(), _kept(features)
+        firsts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
+        sizes = np.diff(np.append(firsts, len(cell)))
+        block = (np.arange(len(cell)) - np.repeat(firsts, sizes)) // PART
+        last = np.repeat((sizes - 1) // PART, sizes)
+        joined: dict[int, int] = {}
+
+        def top(g: int) -> int:
+            while g in joined:
+                g = joined[g]
+            return g
+
+        for row, column in combinations_with_replacement(range(int(last.max()) + 1), 2):
+            at = np.flatnonzero(((block == row) | (block == column)) & (last >= column))
+            now, place = np.unique(group[at], return_inverse=True)
+            now = np.array([top(g) for g in now.tolist()])[place]
+            keys = np.stack([cell[at], np.full(len(at), row), np.full(len(at), column), block[at], at, now])
+            pairs = _close_pairs(keys, sketch[:, at], limit, closest=False)
+            for a, b in pairs[:2, np.argsort(pairs[2], kind="stable")].T.tolist():
+                x, y = top(int(group[a])), top(int(group[b]))
+                if x != y and similarity(of(texts[a]), of(texts[b])) >= threshold:
+                    joined[max(x, y)] = min(x, y)
+                    yield int(ids[a]), int(ids[b])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_cells(batches, ["cell"]):
+            links = np.array(list(links_in(table)), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["id", "pivot"])
+
+    return run
+
+
 def linked_classes(
     members: DataFrame,
     texts: DataFrame,
@@ -188,31 +258,28 @@ def linked_classes(
     """
     pivot_texts = texts.select(F.col("id").alias("pivot"), F.col("text").alias("pivot_text"))
 
-    def linked(met: DataFrame) -> DataFrame:
-        pairs = met.select("id", "pivot").distinct().join(texts, "id").join(pivot_texts, "pivot")
-        pairs = pairs.select("id", "text", "pivot", "pivot_text")
-        return pairs.mapInArrow(_checked(features, similarity, threshold), "id bigint, pivot bigint").checkpoint()
-
     rank = F.sum("company").over(Window.partitionBy("id"))
     members = members.select("hash", "id", rank.alias("rank")).checkpoint()
     best = members.groupBy("hash").agg(F.min(F.struct(-F.col("rank"), "id")).alias("_best"))
     met = members.join(best.select("hash", F.col("_best.id").alias("pivot")), "hash").where("id != pivot").checkpoint()
-    links = linked(met)
+    pairs = met.select("id", "pivot").distinct().join(texts, "id").join(pivot_texts, "pivot")
+    pairs = pairs.select("id", "text", "pivot", "pivot_text")
+    links = pairs.mapInArrow(_checked(features, similarity, threshold), "id bigint, pivot bigint").checkpoint()
     unsettled = met.join(links, ["id", "pivot"], "left_anti").select("hash").distinct()
     members = members.join(unsettled, "hash", "left_semi").select("hash", "id").checkpoint()
     sketches = texts.join(members.select("id").distinct(), "id").select("id", "text")
     sketches = sketches.mapInArrow(_sketched(signatures), ", ".join(f"{c} bigint" for c in ["id", *_PARTS])).checkpoint()
-    for closest in (True, False):
-        groups = components(links).withColumnRenamed("root", "group")
-        grouped = members.join(groups, "id", "left").select("hash", "id", F.coalesce("group", "id").alias("group")).checkpoint()
-        cells = _in_cells(grouped).join(sketches, "id").repartition(*_CELL).sortWithinPartitions(*_CELL)
-        cells = cells.select(*_CELL, *_MEMBER, *_PARTS)
-        near = cells.mapInArrow(_met_in_cells(most_unequal(threshold), closest), "id bigint, pivot bigint, unequal bigint")
-        if closest:
-            near = near.groupBy("id").agg(F.min_by("pivot", F.struct("unequal", "pivot")).alias("pivot"))
-        near = near.select(F.greatest("id", "pivot").alias("id"), F.least("id", "pivot").alias("pivot"))
-        links = links.unionByName(linked(near))
-    return components(links)
+    # Members of one pivot are one group. That need not find all that is connected: the rest only meets once more.
+    groups = links.groupBy("id").agg(F.min("pivot").alias("group"))
+    grouped = members.join(groups, "id", "left").select("hash", "id", F.coalesce("group", "id").alias("group")).checkpoint()
+    cells = _in_cells(grouped).join(sketches, "id").repartition(*_CELL).sortWithinPartitions(*_CELL)
+    cells = cells.select(*_CELL, *_MEMBER, *_PARTS)
+    near = cells.mapInArrow(_near_members(most_unequal(threshold)), "cell bigint, id bigint, group bigint")
+    near = near.distinct().checkpoint()
+    cells = near.join(sketches, "id").join(texts, "id").repartition("cell").sortWithinPartitions("cell")
+    cells = cells.select("cell", "id", "group", "text", *_PARTS)
+    further = cells.mapInArrow(_joined_groups(features, similarity, threshold), "id bigint, pivot bigint")
+    return components(links.unionByName(further))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -225,10 +292,10 @@ def components(links: DataFrame) -> DataFrame:
     edges = edges.distinct().checkpoint()
     state = None
     while True:
-        both = edges.unionByName(edges.select(F.col("pivot").alias("id"), F.col("id").alias("pivot")))
+        both = edges.unionByName(edges.select(F.col("pivot").alias("id"), F.col("id").alias("pivot"))).repartition("id")
         least = both.groupBy("id").agg(F.min("pivot").alias("_low")).select("id", F.least("id", "_low").alias("root"))
         larger = both.join(least, "id").where("pivot > id").select(F.col("pivot").alias("id"), F.col("root").alias("pivot"))
-        larger = larger.distinct()
+        larger = larger.repartition("id").distinct()
         least = larger.groupBy("id").agg(F.min("pivot").alias("root"))
         smaller = larger.join(least, "id").where("pivot > root").select(F.col("pivot").alias("id"), F.col("root").alias("pivot"))
         edges = smaller.unionByName(least.withColumnRenamed("root", "pivot")).distinct().checkpoint()

@@ -5,8 +5,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from roadpulse.llm.linking import _close_pairs, components
+from roadpulse.llm.linking import _PARTS, _close_pairs, _joined_groups, components
 from roadpulse.llm.near_duplicates import near_duplicate_classes
 from roadpulse.llm.signatures import bag_signatures
 
@@ -134,3 +135,21 @@ def test_every_pair_of_blocks_meets_once():
     keys = np.array(rows, np.int64).T
     pairs = _close_pairs(keys, np.zeros((8, len(rows)), np.uint64), 0, closest=False)
     assert sorted(tuple(sorted(p)) for p in zip(*pairs[:2].tolist())) == [(i, j) for i in range(60) for j in range(i + 1, 60) if i // 2 != j // 2]
+
+
+def test_many_alike_members_need_fewer_links_than_members():
+    n = 1300
+    texts = ["a" if i % 2 else "bb" for i in range(n)]
+    columns = {"cell": [5] * n + [6] * 2, "id": [*range(n), n, n + 1], "group": [*range(n), n, n + 1], "text": [*texts, "a", "a"]}
+    columns |= {part: [0] * (n + 2) for part in _PARTS}
+    batches = pa.table(columns).to_batches(max_chunksize=400)
+    links = [pair for out in _joined_groups(len, lambda a, b: float(a == b), 0.8)(iter(batches)) for pair in zip(*out.to_pydict().values())]
+    assert len(links) == n - 2 + 1
+    parent = list(range(n + 2))
+    for a, b in sorted(tuple(sorted(pair, reverse=True)) for pair in links):
+        while parent[a] != a:
+            a = parent[a]
+        while parent[b] != b:
+            b = parent[b]
+        parent[max(a, b)] = min(a, b)
+    assert [i for i in range(n + 2) if parent[i] == i] == [0, 1, n]
