@@ -49,8 +49,19 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield bucket_rows(nodes[a:b], band_hashes(_signatures(lines[a:b], BANDS * ROWS), ROWS))
 
 
-def _shingles(line: str) -> set[str]:
-    return {line[i : i + SHINGLE] for i in range(len(line) - SHINGLE + 1)}
+def _shingles(line: str) -> np.ndarray:
+    """The distinct hashes of a line's shingles, in order."""
+    found = hash_windows(np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64), SHINGLE)
+    found.sort()
+    return found[np.r_[True, found[1:] != found[:-1]]]
+
+
+def _similarity(a: np.ndarray, b: np.ndarray) -> float:
+    """Jaccard similarity of two sorted arrays of distinct values."""
+    both = np.concatenate([a, b])
+    both.sort()
+    common = np.count_nonzero(both[1:] == both[:-1])
+    return common / (len(both) - common)
 
 
 def drop_repeated_lines(documents: DataFrame, threshold: float = 0.8, min_chars: int = 20) -> DataFrame:
@@ -86,7 +97,7 @@ def drop_repeated_lines(documents: DataFrame, threshold: float = 0.8, min_chars:
         spark.read.parquet(f"{stored}/texts"),
         lambda found: _signatures(found, REGISTERS),
         _shingles,
-        lambda a, b: len(a & b) / len(a | b),
+        _similarity,
         threshold,
     ).withColumnRenamed("id", "node")
     placed = every.select("_doc", "_text", "_place", "node").join(roots, "node", "left")

@@ -2,7 +2,7 @@
 
 import random
 
-from roadpulse.llm.fuzzy_lines import drop_repeated_lines
+from roadpulse.llm.fuzzy_lines import _shingles, _similarity, drop_repeated_lines
 
 SCHEMA = "doc_id bigint, text string"
 
@@ -75,3 +75,12 @@ def test_copies_of_copies_are_dropped_from_large_groups(spark):
     rows = spark.createDataFrame(list(enumerate([original, *copies, *further])), SCHEMA).repartition(8)
     kept = drop_repeated_lines(rows).where("n_dropped = 0").select("doc_id").collect()
     assert len(kept) <= 3 and (0,) in kept
+
+
+def test_compared_lines_are_small_in_memory():
+    rng = random.Random(3)
+    a = "".join(rng.choice("abc é😀") for _ in range(3000))
+    b = a[:1500] + a[1400:2900]
+    assert _shingles(a).nbytes <= 8 * len(a)
+    common, either = len(shingles(a) & shingles(b)), len(shingles(a) | shingles(b))
+    assert _similarity(_shingles(a), _shingles(b)) == common / either
