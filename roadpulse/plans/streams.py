@@ -1,7 +1,7 @@
 """Stream jobs that catch up with a topic archived as one finished table.
 
 These jobs first lay the archive out as a landing folder that grows arrival by arrival -- one file set
-per topic partition, written one after another, so groups span micro-batches -- and then run the
+per topic partition or, if there are many, per few of them, written one after another, so groups span micro-batches -- and then run the
 library's stream jobs over it with catch-up triggers, reading the stored results back. A micro-batch
 takes as many files as the largest arrival has: a larger archive makes larger micro-batches and not more of
 them, each of which would read and write state and rewrite complete results.
@@ -40,16 +40,28 @@ from roadpulse.streaming.platoons import read_platoon_positions, start_platoon_p
 from roadpulse.workspace import fresh_dir, table_path
 
 
+#: Every arrival is a pass over the archive and a micro-batch over all state, so a topic with more partitions has no more of them.
+MAX_ARRIVALS = 4
+
+
 def topic_partitions(spark: SparkSession, data_dir: str) -> list[int]:
     records = read_messages(spark, table_path(data_dir, "position_messages"))
     return sorted(r[0] for r in records.select("partition").distinct().collect())
 
 
-def land_topic(spark: SparkSession, data_dir: str, landing: str, partitions: list[int]) -> None:
-    """Write the records of each given topic partition as its own arrival under ``landing``."""
+def topic_arrivals(spark: SparkSession, data_dir: str) -> list[list[int]]:
+    """The partitions of the topic, dealt to at most ``MAX_ARRIVALS`` arrivals in their order."""
+    partitions = topic_partitions(spark, data_dir)
+    size = max(1, -(-len(partitions) // MAX_ARRIVALS))
+    return [partitions[i : i + size] for i in range(0, len(partitions), size)]
+
+
+def land_topic(spark: SparkSession, data_dir: str, landing: str, arrivals: list[list[int]]) -> None:
+    """Write the records of each given arrival, a list of topic partitions, to a folder of its own under ``landing``."""
     records = read_messages(spark, table_path(data_dir, "position_messages"))
-    for p in partitions:
-        records.where(F.col("partition") == F.lit(p)).write.mode("errorifexists").parquet(f"{landing}/slice={p}")
+    for partitions in arrivals:
+        arrived = records.where(F.col("partition").isin(partitions))
+        arrived.write.mode("errorifexists").parquet(f"{landing}/slice={partitions[0]}")
 
 
 def _work(spark: SparkSession) -> dict[str, str]:
@@ -71,7 +83,7 @@ def _stream(spark: SparkSession, landing: str) -> DataFrame:
 
 def _landed(spark: SparkSession, data_dir: str) -> dict[str, str]:
     work = _work(spark)
-    land_topic(spark, data_dir, work["landing"], topic_partitions(spark, data_dir))
+    land_topic(spark, data_dir, work["landing"], topic_arrivals(spark, data_dir))
     return work
 
 
@@ -80,10 +92,10 @@ def _with_restart(
 ) -> dict[str, str]:
     """Run a query over all but the last arrival, let it stop, land the rest and resume."""
     work = _work(spark)
-    parts = topic_partitions(spark, data_dir)
-    land_topic(spark, data_dir, work["landing"], parts[:-1])
+    arrivals = topic_arrivals(spark, data_dir)
+    land_topic(spark, data_dir, work["landing"], arrivals[:-1])
     start(_stream(spark, work["landing"]), work).awaitTermination()
-    land_topic(spark, data_dir, work["landing"], parts[-1:])
+    land_topic(spark, data_dir, work["landing"], arrivals[-1:])
     start(_stream(spark, work["landing"]), work).awaitTermination()
     return work
 
