@@ -51,6 +51,7 @@ def test_more_files_make_no_more_batches(spark, work, monkeypatch, job, checkpoi
 #: Each job with the folder of a checkpoint and the rows it returns for 400 messages of as many platoons and steps.
 MANY_PARTITIONS = [
     (streams.traffic_stream_job_job, "job/checkpoints/console", 3),
+    (streams.stream_stats_complete_job, "checkpoint", 400),
 ]
 
 
