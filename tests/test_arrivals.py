@@ -52,6 +52,7 @@ def test_more_files_make_no_more_batches(spark, work, monkeypatch, job, checkpoi
 MANY_PARTITIONS = [
     (streams.traffic_stream_job_job, "job/checkpoints/console", 3),
     (streams.stream_stats_complete_job, "checkpoint", 400),
+    (streams.stream_link_stats_job, "checkpoint", 400),
 ]
 
 
