@@ -53,6 +53,7 @@ MANY_PARTITIONS = [
     (streams.traffic_stream_job_job, "job/checkpoints/console", 3),
     (streams.stream_stats_complete_job, "checkpoint", 400),
     (streams.stream_link_stats_job, "checkpoint", 400),
+    (streams.stream_window_stats_job, "checkpoint", 14),
 ]
 
 
