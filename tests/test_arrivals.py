@@ -54,6 +54,7 @@ MANY_PARTITIONS = [
     (streams.stream_stats_complete_job, "checkpoint", 400),
     (streams.stream_link_stats_job, "checkpoint", 400),
     (streams.stream_window_stats_job, "checkpoint", 14),
+    (streams.stream_window_stats_watermarked_job, "checkpoint", 11),
 ]
 
 
