@@ -56,6 +56,7 @@ MANY_PARTITIONS = [
     (streams.stream_window_stats_job, "checkpoint", 14),
     (streams.stream_window_stats_watermarked_job, "checkpoint", 11),
     (streams.stream_platoon_positions_job, "checkpoint", 400),
+    (streams.stream_raw_ingest_job, "checkpoint", 400),
 ]
 
 
