@@ -22,7 +22,7 @@ from roadpulse.workspace import fresh_dir, table_path
 
 BANDS, ROWS, SHINGLE = 12, 5, 7
 #: Characters hashed at a time: few enough for a processor's cache.
-SLICE = 1 << 17
+SLICE = 1 << 16
 
 
 def _signatures(lines: list[str], registers: int) -> np.ndarray:
@@ -30,6 +30,10 @@ def _signatures(lines: list[str], registers: int) -> np.ndarray:
 
     A register holds the smallest hash of a line's shingles under its own odd factor.
     """
+    return np.concatenate([_slice_signatures(lines[a:b], registers) for a, b in slices(lines, SLICE)])
+
+
+def _slice_signatures(lines: list[str], registers: int) -> np.ndarray:
     codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     lengths = np.array([len(x) for x in lines])
     owner = np.repeat(np.arange(len(lines)), lengths)
@@ -38,14 +42,18 @@ def _signatures(lines: list[str], registers: int) -> np.ndarray:
     counts = lengths - SHINGLE + 1
     firsts = np.cumsum(counts) - counts
     factors = (multipliers(registers) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-    return np.stack([np.minimum.reduceat(shingles * f, firsts) for f in factors], axis=1).astype(np.uint64)
+    found, scaled = np.empty((registers, len(lines)), np.uint32), np.empty_like(shingles)
+    for register, factor in zip(found, factors):
+        # Results go to arrays that are there already: new ones for each register took half of the time.
+        np.minimum.reduceat(np.multiply(shingles, factor, out=scaled), firsts, out=register)
+    return found.T.astype(np.uint64)
 
 
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         nodes, firsts = np.unique(batch["id"].to_numpy(), return_index=True)
         lines = batch["text"].take(pa.array(firsts)).to_pylist()
-        for a, b in slices(lines, SLICE):
+        for a, b in slices(lines):
             yield bucket_rows(nodes[a:b], band_hashes(_signatures(lines[a:b], BANDS * ROWS), ROWS))
 
 

@@ -1,8 +1,9 @@
 """Repeated lines against a comparison of all pairs, over small invented texts."""
 
 import random
+import tracemalloc
 
-from roadpulse.llm.fuzzy_lines import _shingles, _similarity, drop_repeated_lines
+from roadpulse.llm.fuzzy_lines import _shingles, _signatures, _similarity, drop_repeated_lines
 
 SCHEMA = "doc_id bigint, text string"
 
@@ -84,3 +85,13 @@ def test_compared_lines_are_small_in_memory():
     assert _shingles(a).nbytes <= 8 * len(a)
     common, either = len(shingles(a) & shingles(b)), len(shingles(a) | shingles(b))
     assert _similarity(_shingles(a), _shingles(b)) == common / either
+
+
+def test_signatures_take_little_memory_beside_the_text():
+    rng = random.Random(4)
+    lines = ["".join(rng.choice("abcdefgh ") for _ in range(200)) for _ in range(20_000)]
+    tracemalloc.start()
+    found = _signatures(lines, 60)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.shape == (20_000, 60) and peak < 3 * found.nbytes
